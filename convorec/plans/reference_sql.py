@@ -272,3 +272,105 @@ SESSION_CONTEXT = """WITH w AS (
 SELECT user_id, w.write_id, w.context, w.written_at + to_seconds(w.ttl_seconds) AS expires_at FROM w
 WHERE w.context IS NOT NULL AND json_valid(w.context) AND w.ttl_seconds > 0
   AND TIMESTAMPTZ '2026-06-30 12:00:00+00' < w.written_at + to_seconds(w.ttl_seconds)"""
+
+REJECT_REASON_COUNTS = f"""WITH {CHECKED_ARRIVALS_CTE},
+e AS (SELECT seq, CAST(timezone('UTC', received_at) AS DATE) AS day, unnest(string_split(error, '; ')) AS entry
+      FROM checked WHERE error IS NOT NULL)
+SELECT day, substr(entry, 1, strpos(entry, ': ') - 1) AS field, substr(entry, strpos(entry, ': ') + 2) AS reason,
+       count(DISTINCT seq) AS rejects FROM e GROUP BY 1, 2, 3"""
+
+EMBEDDING_ANOMALY_SUMMARY = f"""WITH {VECTORS_CTE}
+SELECT a.run_id, count(*) AS vectors, count(*) FILTER (WHERE f.reason IS NOT NULL) AS anomalies,
+       (count(*) FILTER (WHERE f.reason IS NOT NULL)) / count(*) AS anomaly_rate
+FROM vec_flag f JOIN arrivals a USING (seq) GROUP BY a.run_id"""
+
+RECENCY_DECAY_SCORES = f"""WITH {INTERACTIONS_CTE},
+m AS (SELECT max(received_at) AS as_of FROM inbound_messages)
+SELECT campaign_id, count(*) AS interactions,
+       sum(pow(0.5, (epoch_us(m.as_of) - epoch_us(received_at)) / 1e6 / (7 * 86400.0))) AS decayed_engagement
+FROM interactions, m WHERE received_at <= m.as_of GROUP BY campaign_id"""
+
+MERGE_SUMMARY_INCREMENT = INTERACTION_SUMMARY
+
+RETENTION_SPLIT = f"""WITH {INTERACTIONS_CTE}
+SELECT seq, run_id, CASE WHEN received_at < TIMESTAMPTZ '2026-04-02 00:00:00+00' THEN 'archive' ELSE 'hot' END AS tier
+FROM interactions"""
+
+PARTITIONED_SUMMARY = f"""WITH {INTERACTIONS_CTE}
+SELECT user_id, campaign_id, interaction_count, last_seq, last_seen, channel,
+       CAST(timezone('UTC', last_arrival_received) AS DATE) AS last_date FROM pairs"""
+
+RECOMMENDATION_EXPOSURE = f"""WITH r AS ({RECOMMEND_CAMPAIGNS})
+SELECT campaign_id, count(*) AS users, count(*) FILTER (WHERE rank = 1) AS top1_users,
+       max(engagement_score) AS engagement_score FROM r GROUP BY campaign_id"""
+
+LINEAGE_TRACE = f"""WITH {VECTORS_CTE},
+scored AS (
+  SELECT c.user_id, c.campaign_id, coalesce(g.engagement_score, 0) + c.graph_weight AS total_score, c.graph_weight
+  FROM candidates c LEFT JOIN engagement g USING (campaign_id)),
+recs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY total_score DESC,
+                                                     graph_weight DESC, campaign_id) AS rank FROM scored)
+         WHERE rank <= 5)
+SELECT r.user_id, r.campaign_id, i.seq, i.user_id AS neighbor_id, i.lineage_id,
+       i.seq IN (SELECT seq FROM store) AS has_vector
+FROM recs r JOIN neighbours n ON n.user_id = r.user_id
+JOIN interactions i ON i.user_id = n.neighbor_id AND i.campaign_id = r.campaign_id"""
+
+CTR_BY_RANK = """WITH f AS (SELECT DISTINCT ON (feedback_id) feedback_id, request_id, campaign_id, lower(action) AS action
+                   FROM campaign_feedback ORDER BY feedback_id),
+shown AS (SELECT request_id, r.campaign_id, min(r.rank) AS rank
+          FROM (SELECT request_id, unnest(recommendations) AS r FROM response_log) GROUP BY 1, 2)
+SELECT s.rank, count(*) FILTER (WHERE action = 'impression') AS impressions,
+       count(*) FILTER (WHERE action = 'click') AS clicks,
+       CASE WHEN count(*) FILTER (WHERE action = 'impression') = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE action = 'click')) / (count(*) FILTER (WHERE action = 'impression')) END AS ctr
+FROM f JOIN shown s ON s.request_id = f.request_id AND s.campaign_id = f.campaign_id GROUP BY s.rank"""
+
+RECOMMENDATION_REPORT = """SELECT request_id, CAST(coalesce(pos, 1) AS INTEGER) AS position, user_id,
+       CASE WHEN r IS NOT NULL THEN '#' || CAST(r.rank AS VARCHAR) END AS rank_label, r.campaign_id AS campaign_id,
+       r.engagement_score AS engagement_score, r.graph_weight AS graph_weight,
+       CAST(len(similar_user_ids) AS INTEGER) AS neighbour_count,
+       CASE WHEN len(similar_user_ids) > 0 THEN array_to_string(similar_user_ids, ', ') ELSE 'none' END AS neighbours
+FROM (SELECT request_id, user_id, similar_user_ids, unnest(recommendations) AS r,
+             generate_subscripts(recommendations, 1) AS pos FROM response_log WHERE len(recommendations) > 0
+      UNION ALL
+      SELECT request_id, user_id, similar_user_ids, NULL, NULL FROM response_log WHERE len(recommendations) = 0)"""
+
+INVALIDATE_USERS = f"""WITH {CHECKED_ARRIVALS_CTE},
+stored AS (
+  SELECT user_id, top_k, w.request_id, w.requested_at + INTERVAL 300 SECOND AS expires_at
+  FROM (SELECT user_id, top_k, arg_max({{'request_id': request_id, 'requested_at': requested_at}},
+                                       (requested_at, request_id)) AS w
+        FROM response_log WHERE NOT cache_hit AND top_k >= 1 AND len(recommendations) > 0
+          AND requested_at < TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY user_id, top_k))
+SELECT * FROM stored WHERE user_id NOT IN (
+  SELECT user_id FROM accepted WHERE received_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00')"""
+
+# Streams: the final rows equal these batch statements.
+INGEST_MESSAGE_STREAM = INTERACTION_SUMMARY
+
+STREAM_DEDUP = """WITH a AS (SELECT DISTINCT ON (seq) seq, run_id, message_id, received_at FROM inbound_messages ORDER BY seq),
+l AS (SELECT *, lag(received_at) OVER (PARTITION BY message_id ORDER BY seq) AS prev FROM a)
+SELECT seq, run_id, message_id FROM l
+WHERE message_id IS NULL OR prev IS NULL OR epoch_us(received_at) - epoch_us(prev) > 86400000000"""
+
+STREAM_INTERACTION_ROLLUP = f"""WITH {INTERACTIONS_CTE},
+b AS (SELECT to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS window_start, user_id, campaign_id
+      FROM interactions_t WHERE event_time IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, user_id, campaign_id, count(*) AS interactions
+FROM b GROUP BY 1, 3, 4"""
+
+STREAM_SESSIONS = f"""WITH {INTERACTIONS_CTE},
+e AS (SELECT user_id, event_time, campaign_id,
+             lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS prev
+      FROM interactions_t WHERE event_time IS NOT NULL),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 300000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS grp FROM e)
+SELECT user_id, min(event_time) AS session_start, max(event_time) + INTERVAL 300 SECOND AS session_end,
+       count(*) AS messages, count(DISTINCT campaign_id) AS campaigns FROM g GROUP BY user_id, grp"""
+
+STREAM_INVALIDATE_RESULTS = f"""WITH {CHECKED_ARRIVALS_CTE},
+stored AS ({MATERIALIZE_RECOMMENDATIONS})
+SELECT s.user_id, s.top_k, s.request_id, s.stored_at, s.expires_at FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.user_id = s.user_id AND a.received_at >= s.stored_at
+                  AND a.received_at < s.expires_at)"""

@@ -42,6 +42,18 @@ CASES = [
     ("materialize_recommendations", state.materialize_recommendations, sql.MATERIALIZE_RECOMMENDATIONS,
      ["user_id", "top_k"]),
     ("session_context", state.session_context, sql.SESSION_CONTEXT, ["user_id"]),
+    ("reject_reason_counts", ingest.reject_reason_counts, sql.REJECT_REASON_COUNTS, ["day", "field", "reason"]),
+    ("embedding_anomaly_summary", search.embedding_anomaly_summary, sql.EMBEDDING_ANOMALY_SUMMARY, ["run_id"]),
+    ("recency_decay_scores", engagement.recency_decay_scores, sql.RECENCY_DECAY_SCORES, ["campaign_id"]),
+    ("merge_summary_increment", engagement.merge_summary_increment, sql.MERGE_SUMMARY_INCREMENT,
+     ["user_id", "campaign_id"]),
+    ("retention_split", engagement.retention_split, sql.RETENTION_SPLIT, ["seq"]),
+    ("partitioned_summary", engagement.partitioned_summary, sql.PARTITIONED_SUMMARY, ["user_id", "campaign_id"]),
+    ("recommendation_exposure", recommend.recommendation_exposure, sql.RECOMMENDATION_EXPOSURE, ["campaign_id"]),
+    ("lineage_trace", graph.lineage_trace, sql.LINEAGE_TRACE, ["user_id", "campaign_id", "seq"]),
+    ("ctr_by_rank", reports.ctr_by_rank, sql.CTR_BY_RANK, ["rank"]),
+    ("recommendation_report", reports.recommendation_report, sql.RECOMMENDATION_REPORT, ["request_id", "position"]),
+    ("invalidate_users", state.invalidate_users, sql.INVALIDATE_USERS, ["user_id", "top_k"]),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
