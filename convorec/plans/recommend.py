@@ -114,3 +114,17 @@ def recommend_for_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     out = recommend.rank_campaigns(scored, 0, query_key="request_id", k_col="top_k")
     return out.select("request_id", "user_id", "rank", "campaign_id", "engagement_score", "graph_weight",
                       "total_score")
+
+
+def recommend_with_cell_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flagship with neighbours from cell-probing search (16 of 128 cells)."""
+    from convorec.operators.cells import NLIST, NPROBE
+    from convorec.plans.search import user_cell_hits
+
+    inp = Inputs(spark, source_dir)
+    queries = vectors.latest_message_vectors(inp.vector_store)
+    hits = user_cell_hits(inp, queries, OVERFETCH * TOP_K, NLIST, NPROBE)
+    neighbours = recommend.similar_users(hits, TOP_K)
+    cands = graph.neighbor_campaigns(neighbours, inp.edges)
+    scored = recommend.blend_scores(cands, inp.engagement)
+    return recommend.rank_campaigns(scored, TOP_K).select(*RECOMMENDATION_COLUMNS)

@@ -70,3 +70,54 @@ def similar_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to five similar users per user, from their 15 nearest message hits."""
     hits = cosine_top_k(spark, source_dir)
     return neighbours_from_hits(hits, TOP_K)
+
+
+def _cells(inp: Inputs, nlist: int):
+    from convorec.operators import cells
+
+    centroids = cells.train_cells(inp.vector_store, nlist=nlist)
+    assigned = cells.assign_cells(inp.vector_store, centroids)
+    return centroids, assigned
+
+
+def cluster_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cell and centroid of every usable vector, 128 cosine cells."""
+    from convorec.operators.cells import NLIST
+
+    inp = Inputs(spark, source_dir)
+    _, assigned = _cells(inp, NLIST)
+    return assigned.select("seq", "cell", "centroid")
+
+
+def user_cell_hits(inp: Inputs, queries: DataFrame, k_hits: int, nlist: int, nprobe: int) -> DataFrame:
+    from convorec.operators import cells
+
+    centroids, assigned = _cells(inp, nlist)
+    assigned = assigned.checkpoint(eager=True)
+    q = queries.select(F.col("user_id").alias("qid"), "embedding")
+    hits = cells.cell_top_k(q, assigned.select("seq", "user_id", "embedding", "cell"), centroids, k_hits, nprobe)
+    return hits.withColumnRenamed("qid", "user_id")
+
+
+def ivf_top_k(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 nearest messages per user among the 16 of 128 cells nearest the query."""
+    from convorec.operators.cells import NLIST, NPROBE
+
+    inp = Inputs(spark, source_dir)
+    queries = vectors.latest_message_vectors(inp.vector_store)
+    return user_cell_hits(inp, queries, OVERFETCH * TOP_K, NLIST, NPROBE)
+
+
+def vector_search_recall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recall at 15 of cell-probing search against exact search, with nlist and nprobe."""
+    from convorec.operators import cells
+    from convorec.operators.cells import NLIST, NPROBE
+
+    inp = Inputs(spark, source_dir)
+    queries = vectors.latest_message_vectors(inp.vector_store)
+    k = OVERFETCH * TOP_K
+    approx = user_cell_hits(inp, queries, k, NLIST, NPROBE).withColumnRenamed("user_id", "qid")
+    exact = user_hits(inp, queries, k).withColumnRenamed("user_id", "qid")
+    rec = cells.recall_at_k(approx, exact, k)
+    return rec.select(F.lit(NLIST).alias("nlist"), F.lit(NPROBE).alias("nprobe"), F.lit(k).alias("k"),
+                      "queries", F.col("recall").alias("recall_at_k"), "min_recall")
