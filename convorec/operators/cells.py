@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convorec.operators.search import HIT_SCHEMA, local_top_k, rank_hits
+from convorec.operators.search import HIT_SCHEMA, block_pair, rank_hits
 
 NLIST = 128
 NPROBE = 16
@@ -42,20 +42,31 @@ def _stack(s: pd.Series) -> np.ndarray:
 
 
 def assign_column(embedding, centroids: np.ndarray):
-    """Cell of the most similar centroid (ties to the lower cell) and that similarity."""
+    """Cell of the most similar centroid, ties to the lower cell."""
     cm = _matrix(centroids)
 
-    @F.pandas_udf("struct<cell:int,sim:double>")
-    def assign(vecs: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("int")
+    def assign(vecs: pd.Series) -> pd.Series:
         if len(vecs) == 0:
-            return pd.DataFrame({"cell": pd.Series([], dtype="int32"), "sim": pd.Series([], dtype="float64")})
-        sims = _stack(vecs) @ cm.T
-        cell = sims.argmax(axis=1)
-        return pd.DataFrame({"cell": cell.astype("int32"), "sim": sims[np.arange(len(cell)), cell]})
+            return pd.Series([], dtype="int32")
+        return pd.Series((_stack(vecs) @ cm.T).argmax(axis=1).astype("int32"))
 
     return assign(embedding)
 
 
+def best_similarity_column(embedding, centroids: np.ndarray):
+    """Cosine similarity of each vector to its most similar centroid."""
+    cm = _matrix(centroids)
+
+    @F.pandas_udf("double")
+    def best(vecs: pd.Series) -> pd.Series:
+        if len(vecs) == 0:
+            return pd.Series([], dtype="float64")
+        return pd.Series((_stack(vecs) @ cm.T).max(axis=1))
+
+    return best(embedding)
+
+
 def probe_column(embedding, centroids: np.ndarray, nprobe: int):
     """The nprobe most similar cells of each query, most similar first."""
     cm = _matrix(centroids)
@@ -109,9 +120,8 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
         centroids = np.vstack([centroids.reshape(-1, dim)] + [np.asarray(r[0], dtype=np.float64)[None, :] for r in extra])
     centroids = _matrix(centroids)
     for _ in range(MAX_REFINE_PASSES):
-        a = vecs.withColumn("a", assign_column(F.col("embedding"), centroids)).select(
-            "seq", "embedding", F.col("a.cell").alias("cell"), F.col("a.sim").alias("sim")
-        )
+        a = vecs.select("seq", "embedding", assign_column(F.col("embedding"), centroids).alias("cell"),
+                        best_similarity_column(F.col("embedding"), centroids).alias("sim"))
         means = _cell_means(a, dim)
         empty = [c for c in range(len(centroids)) if c not in means]
         new = centroids.copy()
@@ -123,8 +133,8 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
                 new[c] = np.asarray(r["embedding"], dtype=np.float64)
         new = _matrix(new)
         changed = vecs.select(
-            assign_column(F.col("embedding"), centroids).cell.alias("old"),
-            assign_column(F.col("embedding"), new).cell.alias("new"),
+            assign_column(F.col("embedding"), centroids).alias("old"),
+            assign_column(F.col("embedding"), new).alias("new"),
         ).filter(F.col("old") != F.col("new")).limit(1).count()
         centroids = new
         if changed == 0 and not empty:
@@ -138,7 +148,7 @@ def assign_cells(store: DataFrame, centroids: np.ndarray) -> DataFrame:
     cdf = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centroids)], "cell int, centroid array<float>"
     )
-    a = store.withColumn("cell", assign_column(F.col("embedding"), centroids).cell)
+    a = store.withColumn("cell", assign_column(F.col("embedding"), centroids))
     # cdf has nlist rows, a size fixed by the parameters.
     return a.join(F.broadcast(cdf), "cell", "inner")
 
@@ -157,16 +167,15 @@ def cell_top_k(queries: DataFrame, cells: DataFrame, centroids: np.ndarray, k: i
     probed = queries.select("qid", "embedding", F.explode(probe_column(F.col("embedding"), centroids, nprobe)).alias("cell"))
     # subs has at most nlist rows.
     q = probed.join(F.broadcast(subs), "cell").select(
-        "qid", "embedding", "cell", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub")
+        F.lit(True).alias("is_query"), "qid", F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("string").alias("user_id"), "embedding", "cell",
+        F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"),
     )
     v = cells.join(F.broadcast(subs), "cell").select(
-        "seq", "user_id", "embedding", "cell", F.pmod(F.xxhash64("seq"), F.col("subs")).cast("int").alias("sub")
+        F.lit(False).alias("is_query"), F.lit(None).cast("string").alias("qid"), "seq", "user_id", "embedding",
+        "cell", F.pmod(F.xxhash64("seq"), F.col("subs")).cast("int").alias("sub"),
     )
-
-    def block(qpdf: pd.DataFrame, vpdf: pd.DataFrame) -> pd.DataFrame:
-        return local_top_k(qpdf, vpdf, k)
-
-    cands = q.groupBy("cell", "sub").cogroup(v.groupBy("cell", "sub")).applyInPandas(block, HIT_SCHEMA)
+    cands = q.unionByName(v).groupBy("cell", "sub").applyInPandas(lambda pdf: block_pair(pdf, k), HIT_SCHEMA)
     return rank_hits(cands, k)
 
 

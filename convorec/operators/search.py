@@ -65,6 +65,12 @@ def local_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
     return pd.DataFrame({"qid": out_q, "hit_seq": out_s, "hit_user_id": out_u, "similarity": out_sim})
 
 
+def block_pair(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Local top k of one (query block, vector block) group holding rows of both sides."""
+    is_q = pdf["is_query"].to_numpy(dtype=bool)
+    return local_top_k(pdf[is_q], pdf[~is_q], k)
+
+
 def block_counts(n_queries: int, n_vectors: int, parallelism: int) -> tuple[int, int]:
     """Block counts that bound task memory and give at least `parallelism` tasks."""
     bv = max(1, math.ceil(n_vectors / VECTOR_BLOCK_ROWS))
@@ -91,20 +97,17 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, n_queries: int |
         n_vectors = vectors.count()
     bq, bv = block_counts(n_queries, n_vectors, spark.sparkContext.defaultParallelism)
     q = queries.select(
-        "qid", "embedding",
+        F.lit(True).alias("is_query"), "qid", F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("string").alias("user_id"), "embedding",
         F.pmod(F.xxhash64("qid"), F.lit(bq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bv - 1))).alias("vb"),
     )
     v = vectors.select(
-        "seq", "user_id", "embedding",
-        F.pmod(F.xxhash64("seq"), F.lit(bv)).alias("vb"),
+        F.lit(False).alias("is_query"), F.lit(None).cast("string").alias("qid"), "seq", "user_id", "embedding",
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
+        F.pmod(F.xxhash64("seq"), F.lit(bv)).alias("vb"),
     )
-
-    def block(qpdf: pd.DataFrame, vpdf: pd.DataFrame) -> pd.DataFrame:
-        return local_top_k(qpdf, vpdf, k)
-
-    cands = q.groupBy("qb", "vb").cogroup(v.groupBy("qb", "vb")).applyInPandas(block, HIT_SCHEMA)
+    cands = q.unionByName(v).groupBy("qb", "vb").applyInPandas(lambda pdf: block_pair(pdf, k), HIT_SCHEMA)
     return rank_hits(cands, k)
 
 
