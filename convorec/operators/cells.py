@@ -167,12 +167,12 @@ def cell_top_k(queries: DataFrame, cells: DataFrame, centroids: np.ndarray, k: i
     probed = queries.select("qid", "embedding", F.explode(probe_column(F.col("embedding"), centroids, nprobe)).alias("cell"))
     # subs has at most nlist rows.
     q = probed.join(F.broadcast(subs), "cell").select(
-        F.lit(True).alias("is_query"), "qid", F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("string").alias("user_id"), "embedding", "cell",
+        F.lit(True).alias("is_query"), "qid", F.lit(-1).cast("bigint").alias("seq"),
+        F.lit("").alias("user_id"), "embedding", "cell",
         F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"),
     )
     v = cells.join(F.broadcast(subs), "cell").select(
-        F.lit(False).alias("is_query"), F.lit(None).cast("string").alias("qid"), "seq", "user_id", "embedding",
+        F.lit(False).alias("is_query"), F.lit("").alias("qid"), "seq", "user_id", "embedding",
         "cell", F.pmod(F.xxhash64("seq"), F.col("subs")).cast("int").alias("sub"),
     )
     cands = q.unionByName(v).groupBy("cell", "sub").applyInPandas(lambda pdf: block_pair(pdf, k), HIT_SCHEMA)

@@ -66,7 +66,11 @@ def local_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
 
 
 def block_pair(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Local top k of one (query block, vector block) group holding rows of both sides."""
+    """Local top k of one (query block, vector block) group holding rows of both sides.
+
+    Placeholder values (seq -1, empty ids) keep every column non-null, so
+    pandas keeps seq as int64 instead of a lossy float.
+    """
     is_q = pdf["is_query"].to_numpy(dtype=bool)
     return local_top_k(pdf[is_q], pdf[~is_q], k)
 
@@ -97,13 +101,13 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, n_queries: int |
         n_vectors = vectors.count()
     bq, bv = block_counts(n_queries, n_vectors, spark.sparkContext.defaultParallelism)
     q = queries.select(
-        F.lit(True).alias("is_query"), "qid", F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("string").alias("user_id"), "embedding",
+        F.lit(True).alias("is_query"), "qid", F.lit(-1).cast("bigint").alias("seq"),
+        F.lit("").alias("user_id"), "embedding",
         F.pmod(F.xxhash64("qid"), F.lit(bq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bv - 1))).alias("vb"),
     )
     v = vectors.select(
-        F.lit(False).alias("is_query"), F.lit(None).cast("string").alias("qid"), "seq", "user_id", "embedding",
+        F.lit(False).alias("is_query"), F.lit("").alias("qid"), "seq", "user_id", "embedding",
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
         F.pmod(F.xxhash64("seq"), F.lit(bv)).alias("vb"),
     )
