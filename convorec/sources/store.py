@@ -93,26 +93,71 @@ class TableStore:
         """
         cid = commit_id if commit_id is not None else next_commit_id()
         parts = [COMMIT] + ([key] if key else []) + list(extra_partitions or [])
-        # No repartition by key: a hot key would then be written by one task.
         out = df.withColumn(COMMIT, F.lit(cid).cast("bigint"))
+        if len(parts) > 1 and not sort_within:
+            # Group rows of a partition folder into few files. Unlike a plain
+            # repartition, adaptive execution splits a skewed (hot) key over
+            # several tasks and merges small ones.
+            out = out.hint("rebalance", *parts[1:])
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("append").partitionBy(*parts).parquet(self.path(table))
         return cid
 
     # -- reading -----------------------------------------------------------
+    def _fs_list(self, path: str) -> list[str] | None:
+        """Names of the sub-folders of path via the Hadoop file system, or None if unavailable."""
+        try:
+            jvm = self.spark._jvm
+            conf = self.spark._jsc.hadoopConfiguration()
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            fs = p.getFileSystem(conf)
+            if not fs.exists(p):
+                return []
+            return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+        except Exception:
+            return None
+
     def exists(self, table: str) -> bool:
+        names = self._fs_list(self.path(table))
+        if names is not None:
+            return any(n.startswith(f"{COMMIT}=") for n in names)
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
         except Exception:
             return False
 
-    def _raw(self, table: str, schema: StructType | str | None) -> DataFrame:
+    def _reader(self, table: str, schema: StructType | str | None):
         reader = self.spark.read.option("basePath", self.path(table))
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        return reader
+
+    def _raw(self, table: str, schema: StructType | str | None) -> DataFrame:
+        return self._reader(table, schema).parquet(self.path(table))
+
+    def _current_paths(self, table: str, key: str | None) -> list[str] | None:
+        """Folders holding the current rows, resolved from folder names alone."""
+        root = self.path(table)
+        commits = self._fs_list(root)
+        if commits is None:
+            return None
+        ids = sorted(int(n.split("=", 1)[1]) for n in commits if n.startswith(f"{COMMIT}="))
+        if not ids:
+            return []
+        if not key:
+            return [f"{root}/{COMMIT}={ids[-1]}"]
+        latest: dict[str, int] = {}
+        for cid in ids:
+            for name in self._fs_list(f"{root}/{COMMIT}={cid}") or []:
+                if name.startswith(f"{key}="):
+                    latest[name] = cid
+        return [f"{root}/{COMMIT}={cid}/{name}" for name, cid in sorted(latest.items())]
+
+    def read_commit(self, table: str, commit_id: int, schema: StructType | str | None = None) -> DataFrame:
+        """The rows written by one commit."""
+        return self._reader(table, schema).parquet(f"{self.path(table)}/{COMMIT}={commit_id}").drop(COMMIT)
 
     def read(self, table: str, schema: StructType | str | None = None, key: str | None = None,
              empty_schema: StructType | str | None = None) -> DataFrame:
@@ -121,6 +166,9 @@ class TableStore:
             if empty_schema is None:
                 raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], empty_schema)
+        paths = self._current_paths(table, key)
+        if paths:
+            return self._reader(table, schema).parquet(*paths).drop(COMMIT)
         df = self._raw(table, schema)
         group = [key] if key else []
         # The (key, commit) listing has one row per partition folder, so it is
