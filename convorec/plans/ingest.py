@@ -95,6 +95,8 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     checked = payloads.validate_payloads(payloads.parse_payloads(raw)).withColumn("run_id", F.col("file_name"))
     batch = checked.checkpoint(eager=True)
+    if batch.isEmpty():
+        return store.read("file_ledger", key="run_id", empty_schema=ledger_schema).select(*LEDGER_COLUMNS)
 
     rejected = batch.filter(~F.col("accepted")).select(
         F.col("payload_id").alias("seq"), "run_id", "payload", "error"

@@ -30,6 +30,9 @@ from pyspark.sql.types import StructType
 
 COMMIT = "commit"
 _LAST_COMMIT = {"id": 0}
+# Schema of each table written by this process, so that a table whose only
+# writes were empty still reads back as an empty, typed DataFrame.
+_WRITTEN_SCHEMAS: dict[str, StructType] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,6 +95,7 @@ class TableStore:
         With `key`, the commit replaces only the key values it holds.
         """
         cid = commit_id if commit_id is not None else next_commit_id()
+        _WRITTEN_SCHEMAS[self.path(table)] = df.schema
         parts = [COMMIT] + ([key] if key else []) + list(extra_partitions or [])
         out = df.withColumn(COMMIT, F.lit(cid).cast("bigint"))
         if len(parts) > 1 and not sort_within:
@@ -163,6 +167,7 @@ class TableStore:
              empty_schema: StructType | str | None = None) -> DataFrame:
         """Current rows of a table; an absent table reads as empty with `empty_schema`."""
         if not self.exists(table):
+            empty_schema = empty_schema or _WRITTEN_SCHEMAS.get(self.path(table))
             if empty_schema is None:
                 raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], empty_schema)
