@@ -14,3 +14,22 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_udfs() -> None:
+    """Serialise this package's functions by value inside UDF closures.
+
+    Executors then need no installed copy of the package; a deployment that
+    ships it (for example with --py-files) works the same.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_code_with_udfs()

@@ -74,6 +74,11 @@ def campaign_engagement(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("campaign_id").agg(F.count("*").alias("engagement_score"))
 
 
+def engagement_from_stats(stats: DataFrame) -> DataFrame:
+    """Campaign popularity as the sum of its pairs' interaction counts (pairs are few per arrival)."""
+    return stats.groupBy("campaign_id").agg(F.sum("interaction_count").cast("bigint").alias("engagement_score"))
+
+
 def recency_decay_scores(interactions: DataFrame, as_of=None, half_life_seconds: float = 7 * 86400.0) -> DataFrame:
     """Per campaign: sum of 0.5 ** (age / half_life) over arrivals at or before as_of.
 

@@ -50,7 +50,8 @@ class Inputs:
 
     @cached_property
     def engagement(self) -> DataFrame:
-        return engagement.campaign_engagement(self.interactions)
+        """Campaign popularity from the pair aggregate, reusing its shuffle."""
+        return engagement.engagement_from_stats(self.pair_stats)
 
     @cached_property
     def raw_vectors(self) -> DataFrame:
