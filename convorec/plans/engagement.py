@@ -142,3 +142,23 @@ def retention_split(spark: SparkSession, source_dir: str, as_of: str = RETENTION
     edges = inp.edges.withColumn("tier", F.when(edge_time < edge_cut, "archive").otherwise("hot"))
     inp.store.write(edges, "edges_tiered", extra_partitions=["tier"], commit_id=cid)
     return tiered.select("seq", "run_id", "tier")
+
+
+def campaign_intent_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign and intent: accepted interactions and their share of the campaign's total."""
+    from pyspark.sql import Window
+
+    inter = Inputs(spark, source_dir).interactions
+    counts = inter.groupBy("campaign_id", "intent").agg(F.count("*").alias("interactions"))
+    total = F.sum("interactions").over(Window.partitionBy("campaign_id"))
+    return counts.withColumn("share", (F.col("interactions") / total).cast("double"))
+
+
+def user_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user and cleaned channel: accepted interactions and share of the user's total."""
+    from pyspark.sql import Window
+
+    inter = Inputs(spark, source_dir).interactions
+    counts = inter.groupBy("user_id", "channel").agg(F.count("*").alias("interactions"))
+    total = F.sum("interactions").over(Window.partitionBy("user_id"))
+    return counts.withColumn("share", (F.col("interactions") / total).cast("double"))

@@ -30,8 +30,9 @@ def write_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def interactions_written_per_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows currently stored per run in the interactions table."""
+    """Write the interactions table and report the rows stored per run."""
     inp = Inputs(spark, source_dir)
+    inp.store.write(inp.interactions, "interactions", key="run_id")
     return inp.store.read("interactions", key="run_id").groupBy("run_id").agg(F.count("*").alias("rows"))
 
 

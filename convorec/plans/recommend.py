@@ -128,3 +128,28 @@ def recommend_with_cell_search(spark: SparkSession, source_dir: str) -> DataFram
     cands = graph.neighbor_campaigns(neighbours, inp.edges)
     scored = recommend.blend_scores(cands, inp.engagement)
     return recommend.rank_campaigns(scored, TOP_K).select(*RECOMMENDATION_COLUMNS)
+
+
+def neighbour_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per served cache-miss response: how many of its neighbours the current search still returns.
+
+    kept = served neighbours that are among the user's current similar users;
+    overlap = kept / served. Users without a usable vector today keep none.
+    """
+    from convorec.sources import tables
+
+    inp = Inputs(spark, source_dir)
+    served = tables.response_log(spark, source_dir).filter(
+        ~F.col("cache_hit") & (F.size("similar_user_ids") > 0)
+    ).select("request_id", "user_id", "similar_user_ids")
+    hits = user_hits(inp, vectors.latest_message_vectors(inp.vector_store), OVERFETCH * TOP_K)
+    current = recommend.similar_users(hits, TOP_K).groupBy("user_id").agg(
+        F.collect_set("neighbor_id").alias("current")
+    )
+    j = served.join(current, "user_id", "left")
+    kept = F.size(F.array_intersect(F.array_distinct("similar_user_ids"), F.coalesce("current", F.array())))
+    return j.select(
+        "request_id", "user_id", F.size(F.array_distinct("similar_user_ids")).alias("served"),
+        kept.alias("kept"),
+        (kept / F.size(F.array_distinct("similar_user_ids"))).cast("double").alias("overlap"),
+    )

@@ -374,3 +374,25 @@ stored AS ({MATERIALIZE_RECOMMENDATIONS})
 SELECT s.user_id, s.top_k, s.request_id, s.stored_at, s.expires_at FROM stored s
 WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.user_id = s.user_id AND a.received_at >= s.stored_at
                   AND a.received_at < s.expires_at)"""
+
+CAMPAIGN_INTENT_MIX = f"""WITH {INTERACTIONS_CTE},
+c AS (SELECT campaign_id, intent, count(*) AS interactions FROM interactions GROUP BY 1, 2)
+SELECT *, interactions / sum(interactions) OVER (PARTITION BY campaign_id) AS share FROM c"""
+
+USER_CHANNEL_MIX = f"""WITH {INTERACTIONS_CTE},
+c AS (SELECT user_id, channel, count(*) AS interactions FROM interactions GROUP BY 1, 2)
+SELECT *, interactions / sum(interactions) OVER (PARTITION BY user_id) AS share FROM c"""
+
+INTERACTIONS_WRITTEN_PER_RUN = f"""WITH {INTERACTIONS_CTE}
+SELECT run_id, count(*) AS "rows" FROM interactions GROUP BY run_id"""
+
+STREAM_ENGAGED_WITH_EDGES = ENGAGED_WITH_EDGES
+
+NEIGHBOUR_DRIFT = f"""WITH {VECTORS_CTE},
+cur AS (SELECT user_id, list(neighbor_id) AS cur FROM neighbours GROUP BY user_id),
+s AS (SELECT request_id, user_id, list_distinct(similar_user_ids) AS served FROM response_log
+      WHERE NOT cache_hit AND len(similar_user_ids) > 0)
+SELECT request_id, s.user_id, len(served) AS served,
+       len(list_intersect(served, coalesce(cur, []))) AS kept,
+       len(list_intersect(served, coalesce(cur, []))) / len(served) AS overlap
+FROM s LEFT JOIN cur USING (user_id)"""

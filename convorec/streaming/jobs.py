@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from convorec.operators import engagement as eng
 from convorec.operators import interactions, state, validate
-from convorec.plans.common import Inputs
 from convorec.sources import tables
 from convorec.sources.store import TableStore
 from convorec.streaming.source import distinct_stream, inbound_stream
@@ -90,8 +89,9 @@ def ingest_message_stream(spark: SparkSession, source_dir: str, max_files_per_tr
     return eng.summary_from_stats(current).select(*eng.SUMMARY_COLUMNS)
 
 
-def stream_engaged_with_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current engaged_with edges kept by the ingest stream."""
+def stream_engaged_with_edges(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """engaged_with edges kept in step with the streamed summary (runs the ingest stream first)."""
+    ingest_message_stream(spark, source_dir, max_files_per_trigger)
     store = TableStore.for_source(spark, source_dir)
     current = latest_per_key(store.read("stream_pair_stats", key="batch_id"), PAIR)
     return eng.edges_from_stats(current).select(*eng.EDGE_COLUMNS)
@@ -270,6 +270,3 @@ def stream_invalidate_results(spark: SparkSession, source_dir: str, max_files_pe
     store.write(state.drop_users(sessions, gone), "stream_sessions_after_invalidation", commit_id=cid + 1)
     return kept.select("user_id", "top_k", "request_id", "stored_at", "expires_at")
 
-
-def stream_inputs(spark: SparkSession, source_dir: str) -> Inputs:
-    return Inputs(spark, source_dir)

@@ -54,6 +54,11 @@ CASES = [
     ("ctr_by_rank", reports.ctr_by_rank, sql.CTR_BY_RANK, ["rank"]),
     ("recommendation_report", reports.recommendation_report, sql.RECOMMENDATION_REPORT, ["request_id", "position"]),
     ("invalidate_users", state.invalidate_users, sql.INVALIDATE_USERS, ["user_id", "top_k"]),
+    ("interactions_written_per_run", ingest.interactions_written_per_run, sql.INTERACTIONS_WRITTEN_PER_RUN,
+     ["run_id"]),
+    ("campaign_intent_mix", engagement.campaign_intent_mix, sql.CAMPAIGN_INTENT_MIX, ["campaign_id", "intent"]),
+    ("user_channel_mix", engagement.user_channel_mix, sql.USER_CHANNEL_MIX, ["user_id", "channel"]),
+    ("neighbour_drift", recommend.neighbour_drift, sql.NEIGHBOUR_DRIFT, ["request_id"]),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -49,6 +49,8 @@ STREAMS = [
     ("stream_sessions", jobs.stream_sessions, sql.STREAM_SESSIONS, ["user_id", "session_start"]),
     ("stream_invalidate_results", jobs.stream_invalidate_results, sql.STREAM_INVALIDATE_RESULTS,
      ["user_id", "top_k"]),
+    ("stream_engaged_with_edges", jobs.stream_engaged_with_edges, sql.STREAM_ENGAGED_WITH_EDGES,
+     ["user_id", "campaign_id"]),
 ]
 
 
