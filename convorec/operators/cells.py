@@ -83,24 +83,36 @@ def probe_column(embedding, centroids: np.ndarray, nprobe: int):
     return probes(embedding)
 
 
-def _cell_means(assigned: DataFrame, dim: int) -> dict[int, np.ndarray]:
+def _pass_stats(vecs: DataFrame, current: np.ndarray, previous: np.ndarray | None):
+    """One Lloyd pass: per-cell normalised means under `current`, and how many
+    vectors changed cell between `previous` and `current`."""
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    sums = assigned.groupBy("cell").agg(Summarizer.sum(array_to_vector("embedding")).alias("s")).select(
-        "cell", vector_to_array("s").alias("s")
-    )
-    out = {}
-    for row in sums.collect():
+    cols = [assign_column(F.col("embedding"), current).alias("cell"), "embedding"]
+    if previous is not None:
+        cols.append(assign_column(F.col("embedding"), previous).alias("old"))
+    a = vecs.select(*cols)
+    changed = (F.col("cell") != F.col("old")) if previous is not None else F.lit(False)
+    agg = a.groupBy("cell").agg(
+        Summarizer.sum(array_to_vector("embedding")).alias("s"), F.count_if(changed).alias("changed")
+    ).select("cell", vector_to_array("s").alias("s"), "changed")
+    means, moved = {}, 0
+    for row in agg.collect():
         v = np.asarray(row["s"], dtype=np.float64)
         n = np.linalg.norm(v)
-        out[int(row["cell"])] = v / n if n > 0 else v
-    return out
+        means[int(row["cell"])] = v / n if n > 0 else v
+        moved += int(row["changed"])
+    return means, moved
 
 
 def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int = 64,
                 training_rows: int = 256 * NLIST) -> np.ndarray:
-    """Centroids (nlist x dim) that are a fixed point of Lloyd's update on all vectors."""
+    """Centroids (nlist x dim) that are a fixed point of Lloyd's update on all vectors.
+
+    KMeans trains on at most `training_rows` sampled vectors; refinement then
+    runs over all vectors, one Spark job per pass, until no vector changes cell.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -111,35 +123,29 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
     sample = vecs if total <= training_rows else vecs.sample(fraction=training_rows / total, seed=seed)
     feats = sample.select(array_to_vector("embedding").alias("features"))
     if k > 1:
-        model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=40).fit(feats)
+        model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=20).fit(feats)
         centroids = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     else:
         centroids = np.zeros((0, dim))
     if len(centroids) < k:
         extra = vecs.select("embedding").distinct().limit(k - len(centroids)).collect()
         centroids = np.vstack([centroids.reshape(-1, dim)] + [np.asarray(r[0], dtype=np.float64)[None, :] for r in extra])
-    centroids = _matrix(centroids)
+    current, previous = _matrix(centroids), None
     for _ in range(MAX_REFINE_PASSES):
-        a = vecs.select("seq", "embedding", assign_column(F.col("embedding"), centroids).alias("cell"),
-                        best_similarity_column(F.col("embedding"), centroids).alias("sim"))
-        means = _cell_means(a, dim)
-        empty = [c for c in range(len(centroids)) if c not in means]
-        new = centroids.copy()
+        means, moved = _pass_stats(vecs, current, previous)
+        empty = [c for c in range(len(current)) if c not in means]
+        if previous is not None and moved == 0 and not empty:
+            break
+        new = current.copy()
         for c, m in means.items():
             new[c] = m
         if empty:
-            worst = a.orderBy("sim", "seq").limit(len(empty)).collect()
+            scored = vecs.select("seq", "embedding", best_similarity_column(F.col("embedding"), current).alias("sim"))
+            worst = scored.orderBy("sim", "seq").limit(len(empty)).collect()
             for c, r in zip(empty, worst):
                 new[c] = np.asarray(r["embedding"], dtype=np.float64)
-        new = _matrix(new)
-        changed = vecs.select(
-            assign_column(F.col("embedding"), centroids).alias("old"),
-            assign_column(F.col("embedding"), new).alias("new"),
-        ).filter(F.col("old") != F.col("new")).limit(1).count()
-        centroids = new
-        if changed == 0 and not empty:
-            break
-    return centroids.astype(np.float32)
+        previous, current = (None if empty else current), _matrix(new)
+    return current.astype(np.float32)
 
 
 def assign_cells(store: DataFrame, centroids: np.ndarray) -> DataFrame:

@@ -38,7 +38,7 @@ def _stack(series: pd.Series) -> np.ndarray:
 def local_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     """Top k vectors per query by (similarity desc, seq asc) within one block pair."""
     if len(queries) == 0 or len(vectors) == 0:
-        return pd.DataFrame({"qid": [], "hit_seq": [], "hit_user_id": [], "similarity": []})
+        return _hits_frame([], [], [], [])
     q = _stack(queries["embedding"])
     v = _stack(vectors["embedding"])
     seqs = vectors["seq"].to_numpy()
@@ -62,7 +62,17 @@ def local_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
             out_s.extend(seqs[idx].tolist())
             out_u.extend(users[idx].tolist())
             out_sim.extend(row[idx].tolist())
-    return pd.DataFrame({"qid": out_q, "hit_seq": out_s, "hit_user_id": out_u, "similarity": out_sim})
+    return _hits_frame(out_q, out_s, out_u, out_sim)
+
+
+def _hits_frame(qids, seqs, users, sims) -> pd.DataFrame:
+    """Hit rows with explicit dtypes, so that empty results convert to Arrow too."""
+    return pd.DataFrame({
+        "qid": pd.Series(qids, dtype=object),
+        "hit_seq": pd.Series(seqs, dtype="int64"),
+        "hit_user_id": pd.Series(users, dtype=object),
+        "similarity": pd.Series(sims, dtype="float64"),
+    })
 
 
 def block_pair(pdf: pd.DataFrame, k: int) -> pd.DataFrame:

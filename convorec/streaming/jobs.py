@@ -99,59 +99,76 @@ def stream_engaged_with_edges(spark: SparkSession, source_dir: str, max_files_pe
 
 # -- dedup -------------------------------------------------------------------
 
-def _dedup_groups(key, pdfs, st):
-    """Keep an arrival unless the previous arrival of its message id came at most 24 hours before."""
-    import pandas as pd
-
-    if st.hasTimedOut:
-        st.remove()
-        yield pd.DataFrame({"seq": [], "run_id": [], "message_id": []})
-        return
-    last = st.get[0] if st.exists else None
-    kept = []
-    for pdf in pdfs:
-        for row in pdf.sort_values("seq").itertuples(index=False):
-            t = row.received_at
-            if last is None or (t - last).total_seconds() > DEDUP_WINDOW_SECONDS:
-                kept.append((row.seq, row.run_id, row.message_id))
-            last = t if last is None or t > last else last
-    if last is not None:
-        st.update((last,))
-        st.setTimeoutTimestamp(int(last.timestamp() * 1000) + DEDUP_WINDOW_SECONDS * 1000 + 1)
-    yield pd.DataFrame(kept, columns=["seq", "run_id", "message_id"])
+DEDUP_STATE_SCHEMA = "message_id string, last_received timestamp, day date, batch_id bigint"
+
+
+def dedup_batch(batch: DataFrame, state: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
+    """Arrivals of a batch kept by the chain rule, given each id's last earlier arrival.
+
+    An arrival is dropped when the previous arrival of its message id (by
+    seq) came at most `window_seconds` earlier. Rows are first collapsed into
+    (message id, window-wide bucket) pieces, combined map-side: inside a piece
+    every row but the first is within the window of its predecessor, so only
+    each piece's first row needs the previous piece's last time. Pieces per id
+    are bounded by the time the batch spans, however many rows an id has.
+    """
+    bucket = F.floor(F.unix_micros("received_at") / F.lit(window_seconds * 1_000_000))
+    pieces = batch.groupBy("message_id", bucket.alias("b")).agg(
+        F.min_by(F.struct("seq", "run_id", "received_at"), "seq").alias("first"),
+        F.max("received_at").alias("last"),
+    )
+    prior = state.select(
+        "message_id", F.lit(-1).cast("bigint").alias("b"), F.lit(None).alias("first"),
+        F.col("last_received").alias("last"),
+    )
+    prior = prior.select("message_id", "b", F.col("first").cast(pieces.schema["first"].dataType), "last")
+    w = Window.partitionBy("message_id").orderBy("b")
+    ordered = pieces.unionByName(prior).withColumn("prev_last", F.lag("last").over(w))
+    gap = F.unix_micros("first.received_at") - F.unix_micros("prev_last")
+    kept = ordered.filter(F.col("first").isNotNull() & (
+        F.col("prev_last").isNull() | (gap > F.lit(window_seconds * 1_000_000))))
+    return kept.select(F.col("first.seq").alias("seq"), F.col("first.run_id").alias("run_id"), "message_id")
 
 
 def stream_dedup(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop repeated arrivals of a message id within 24 hours of the previous one.
 
-    State per message id holds the latest received_at and expires with the
-    event-time watermark once 24 hours have passed.
+    The state is a table of each id's latest arrival time, partitioned by day;
+    a batch reads only the days that can still reach its own arrivals.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     store = TableStore.for_source(spark, source_dir)
     arrivals = distinct_stream(inbound_stream(spark, source_dir, max_files_per_trigger)).select(
         "seq", "run_id", "message_id", "received_at"
     )
-    with_id = arrivals.filter(F.col("message_id").isNotNull())
-    kept = with_id.groupBy("message_id").applyInPandasWithState(
-        _dedup_groups, "seq bigint, run_id string, message_id string", "last timestamp", "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    without_id = arrivals.filter(F.col("message_id").isNull()).select("seq", "run_id", "message_id")
-
-    def sink(name):
-        def write(df: DataFrame, batch_id: int):
-            store.write(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), name, key="batch_id")
-        return write
 
-    _run(kept.writeStream.outputMode("append").foreachBatch(sink("stream_dedup_kept")),
-         store.stream_checkpoint("dedup_kept"))
-    _run(without_id.writeStream.foreachBatch(sink("stream_dedup_unkeyed")), store.stream_checkpoint("dedup_unkeyed"))
+    def write(df: DataFrame, batch_id: int):
+        df = df.persist()
+        keyed = df.filter(F.col("message_id").isNotNull())
+        earliest = keyed.agg(F.min("received_at")).first()[0]
+        kept_null = df.filter(F.col("message_id").isNull()).select("seq", "run_id", "message_id")
+        kept = kept_null
+        cid = None
+        if earliest is not None:
+            horizon = F.lit(earliest) - F.make_interval(secs=F.lit(DEDUP_WINDOW_SECONDS))
+            state = store.read("stream_dedup_state", key="batch_id", empty_schema=DEDUP_STATE_SCHEMA).filter(
+                (F.col("day") >= F.to_date(horizon)) & (F.col("last_received") >= horizon)
+            )
+            ids = keyed.select("message_id").distinct()
+            state = state.join(ids, "message_id", "left_semi").groupBy("message_id").agg(
+                F.max("last_received").alias("last_received"))
+            kept = kept_null.unionByName(dedup_batch(keyed, state))
+            new_state = keyed.groupBy("message_id").agg(F.max("received_at").alias("last_received"))
+            new_state = new_state.withColumn("day", F.to_date("last_received")).withColumn(
+                "batch_id", F.lit(batch_id).cast("bigint"))
+            cid = store.write(new_state, "stream_dedup_state", key="batch_id", extra_partitions=["day"])
+        store.write(kept.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "stream_dedup_kept",
+                    key="batch_id", commit_id=cid)
+        df.unpersist()
+
+    _run(arrivals.writeStream.foreachBatch(write), store.stream_checkpoint("dedup"))
     empty = "seq bigint, run_id string, message_id string, batch_id bigint"
-    a = store.read("stream_dedup_kept", key="batch_id", empty_schema=empty)
-    b = store.read("stream_dedup_unkeyed", key="batch_id", empty_schema=empty)
-    return a.unionByName(b).select("seq", "run_id", "message_id").dropDuplicates(["seq"])
+    kept = store.read("stream_dedup_kept", key="batch_id", empty_schema=empty)
+    return kept.select("seq", "run_id", "message_id")
 
 
 # -- windows -----------------------------------------------------------------
@@ -189,6 +206,21 @@ SESSION_LOG_SCHEMA = (
 )
 
 
+def session_pieces(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Collapse events into per-user pieces of one gap-wide time bucket.
+
+    Any two events in one bucket are less than a gap apart, so a bucket never
+    spans two sessions. The aggregation is combined map-side, so a user who
+    sends a large share of all messages collapses before the shuffle, and the
+    pieces per user are bounded by time span / gap, not by message volume.
+    """
+    bucket = F.floor(F.unix_micros("event_time") / F.lit(gap_seconds * 1_000_000))
+    return events.groupBy("user_id", bucket.alias("_b")).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("last_event"),
+        F.count("*").alias("messages"), F.collect_set("campaign_id").alias("campaign_ids"),
+    ).drop("_b")
+
+
 def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Merge (user, start, last, messages, campaign_ids) intervals closer than the gap.
 
@@ -211,16 +243,16 @@ def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 def stream_sessions(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Conversation sessions per user, split by more than 300 seconds of silence.
 
-    Each micro-batch re-merges only the users it touched: their stored
-    sessions plus the new events, and appends those users' new session list.
+    Each micro-batch collapses its events into bucket pieces, then re-merges
+    only the users it touched: their stored sessions plus the new pieces, and
+    appends those users' new session list.
     """
     store = TableStore.for_source(spark, source_dir)
     accepted = _accepted_clean(distinct_stream(inbound_stream(spark, source_dir, max_files_per_trigger)))
     events = accepted.filter(F.col("event_time").isNotNull()).select("user_id", "event_time", "campaign_id")
 
     def write(df: DataFrame, batch_id: int):
-        new = df.select("user_id", F.col("event_time").alias("session_start"), F.col("event_time").alias("last_event"),
-                        F.lit(1).cast("bigint").alias("messages"), F.array("campaign_id").alias("campaign_ids"))
+        new = session_pieces(df)
         old = current_sessions(store)
         touched = new.select("user_id").distinct()
         prior = old.join(touched, "user_id", "left_semi")
