@@ -141,4 +141,5 @@ def reject_reason_counts(inbound: DataFrame) -> DataFrame:
         F.expr("substring(entry, 1, instr(entry, ': ') - 1)").alias("field"),
         F.expr("substring(entry, instr(entry, ': ') + 2)").alias("reason"),
     )
-    return parsed.groupBy("day", "field", "reason").agg(F.count_distinct("seq").alias("rejects"))
+    # An arrival has at most one error per field, so rows and distinct seqs agree.
+    return parsed.groupBy("day", "field", "reason").agg(F.count("*").alias("rejects"))
