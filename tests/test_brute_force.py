@@ -16,11 +16,11 @@ from convorec.plans import engagement, ingest, recommend, reference_sql as sql,
 from tests.conftest import data_dir, duck_for
 
 
-@pytest.fixture(scope="module")
-def ctx():
-    folder = os.path.join(data_dir(), "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def ctx(request):
+    folder = os.path.join(data_dir(), request.param)
     if not os.path.isdir(folder):
-        pytest.skip("sf0.01 not present")
+        pytest.skip(f"{folder} not present")
     con = duck_for(folder)
     store = con.sql(sql.WRITE_MESSAGE_VECTORS).df().sort_values("seq").reset_index(drop=True)
     mat = np.vstack([np.asarray(v, dtype=np.float32).astype(np.float64) for v in store["embedding"]])
