@@ -58,6 +58,25 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+# Salt values per partition folder when adaptive execution is off: a folder's
+# rows are spread over at most this many tasks and files.
+WRITE_SALT = 4
+
+
+def _cluster_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Group rows of a partition folder into few files without one task per folder.
+
+    With adaptive execution the rebalance hint splits a skewed (hot) key over
+    several tasks and merges small ones. Streaming micro-batches of stateful
+    queries run without it, and there the hint is dropped, so a deterministic
+    salted repartition takes its place.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") == "true":
+        return df.hint("rebalance", *keys)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SALT))
+    return df.repartition(*[F.col(k) for k in keys], salt)
+
+
 def _digest(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
@@ -99,10 +118,7 @@ class TableStore:
         parts = [COMMIT] + ([key] if key else []) + list(extra_partitions or [])
         out = df.withColumn(COMMIT, F.lit(cid).cast("bigint"))
         if len(parts) > 1 and not sort_within:
-            # Group rows of a partition folder into few files. Unlike a plain
-            # repartition, adaptive execution splits a skewed (hot) key over
-            # several tasks and merges small ones.
-            out = out.hint("rebalance", *parts[1:])
+            out = _cluster_for_write(out, parts[1:])
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("append").partitionBy(*parts).parquet(self.path(table))
