@@ -298,7 +298,8 @@ def stream_invalidate_results(spark: SparkSession, source_dir: str, max_files_pe
     gone = store.read("stream_invalidations", key="batch_id",
                       empty_schema="user_id string, top_k int, batch_id bigint").select("user_id", "top_k")
     kept = snapshot.join(gone.distinct(), ["user_id", "top_k"], "left_anti")
-    sessions = state.latest_sessions(tables.session_writes(spark, source_dir), "9999-12-31T00:00:00Z")
+    as_of = tables.inbound_messages(spark, source_dir).agg(F.max("received_at")).scalar()
+    sessions = state.latest_sessions(tables.session_writes(spark, source_dir), as_of)
     store.write(state.drop_users(sessions, gone), "stream_sessions_after_invalidation", commit_id=cid + 1)
     return kept.select("user_id", "top_k", "request_id", "stored_at", "expires_at")
 
