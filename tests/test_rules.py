@@ -4,6 +4,7 @@ All messages, ids and payloads below are made up for the tests.
 """
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -246,3 +247,34 @@ def test_stage_latency_rounds_like_python(spark):
                    "sqlite_ms": round(2.675, 1)}
     report = reports.recommendation_report(spark, folder).collect()
     assert [(r["position"], r["rank_label"], r["neighbours"]) for r in report] == [(1, None, "none")]
+
+
+def test_written_tables_and_vector_length_guard(spark):
+    import pytest
+
+    from convorec.operators.vectors import require_dimension
+    from convorec.plans import recommend
+    from convorec.plans.common import Inputs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    inp = Inputs(spark, folder)
+    recs = recommend.recommend_campaigns(spark, folder)
+    assert sorted(recs.collect()) == sorted(inp.store.read("recommendations").collect())
+    summary = engagement.interaction_summary(spark, folder)
+    assert summary.count() == inp.store.read("interaction_summary").count()
+    bad = spark.createDataFrame([(1, [0.5] * 63)], "seq bigint, embedding array<float>")
+    with pytest.raises(Exception):
+        require_dimension(bad).collect()
+
+
+def test_committed_files_are_not_ingested_again(spark):
+    from convorec.plans.common import Inputs
+
+    lines = ['{"user_id": "u1", "message": "hi", "campaign_id": "c", "intent": "i"}', "5"]
+    raw = [(i + 1, "f1", i + 1, ts("2026-01-01T00:00:00"), p) for i, p in enumerate(lines)]
+    folder = source_folder(spark, None, {"raw_payloads": (raw, RAW_SCHEMA)})
+    first = ingest.ingest_message_files(spark, folder).collect()
+    store = Inputs(spark, folder).store
+    commits = {t: store.commits(t) for t in ("file_ledger", "file_interactions", "file_dead_letters")}
+    assert ingest.ingest_message_files(spark, folder).collect() == first
+    assert {t: store.commits(t) for t in commits} == commits
