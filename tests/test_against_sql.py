@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from convorec.plans import engagement, graph, ingest, recommend, reference_sql as sql, reports, search, state
+from convorec.plans import engagement, graph, ingest, recommend, sql_statements as sql, reports, search, state
 from tests.compare import assert_match
 from tests.conftest import data_dir, duck_for
 

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from convorec.plans import engagement, ingest, recommend, reference_sql as sql, reports, search, state
+from convorec.plans import engagement, ingest, recommend, sql_statements as sql, reports, search, state
 from tests.conftest import data_dir, duck_for
 
 

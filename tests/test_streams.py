@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from convorec.plans import reference_sql as sql
+from convorec.plans import sql_statements as sql
 from convorec.streaming import jobs
 from tests.compare import assert_match
 from tests.conftest import data_dir, duck_for
