@@ -90,14 +90,15 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
     inp = Inputs(spark, source_dir)
     store = inp.store
     ledger_schema = "run_id string, records_in bigint, records_ok bigint, records_dlq bigint, status string"
-    done = store.read("file_ledger", empty_schema=ledger_schema).select("run_id")
+    done = store.read("file_ledger", key="run_id", key_in_data=True, empty_schema=ledger_schema).select("run_id")
     raw = tables.raw_payloads(spark, source_dir).join(
         done.withColumnRenamed("run_id", "file_name"), "file_name", "left_anti"
     )
     checked = payloads.validate_payloads(payloads.parse_payloads(raw)).withColumn("run_id", F.col("file_name"))
     batch = checked.checkpoint(eager=True)
     if batch.isEmpty():
-        return store.read("file_ledger", key="run_id", empty_schema=ledger_schema).select(*LEDGER_COLUMNS)
+        return store.read("file_ledger", key="run_id", key_in_data=True,
+                          empty_schema=ledger_schema).select(*LEDGER_COLUMNS)
 
     rejected = batch.filter(~F.col("accepted")).select(
         F.col("payload_id").alias("seq"), "run_id", "payload", "error"
@@ -113,9 +114,11 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
         "seq", "user_id", "message_id", "lineage_id", F.col("unit").alias("embedding"), "run_id"
     )
 
-    cid = store.write(rejected, "file_dead_letters", key="run_id")
-    store.write(inter, "file_interactions", key="run_id", commit_id=cid)
-    store.write(vectors.require_dimension(usable), "file_message_vectors", key="run_id", commit_id=cid)
+    # A landing file is small, so its run id stays a column rather than a folder.
+    cid = store.write(rejected, "file_dead_letters", key="run_id", key_in_data=True)
+    store.write(inter, "file_interactions", key="run_id", key_in_data=True, commit_id=cid)
+    store.write(vectors.require_dimension(usable), "file_message_vectors", key="run_id", key_in_data=True,
+                commit_id=cid)
 
     old = store.read("file_pair_stats", empty_schema=_pair_stats_schema(spark))
     delta = engagement.pair_stats(increments.uncovered(inter, old))
@@ -132,8 +135,8 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
         "run_id", "records_in", "records_ok", (F.col("records_in") - F.col("records_ok")).alias("records_dlq"),
         F.when(F.col("records_in") == F.col("records_ok"), "success").otherwise("partial").alias("status"),
     )
-    store.write(counts, "file_ledger", key="run_id", commit_id=cid)
-    return store.read("file_ledger", key="run_id").select(*LEDGER_COLUMNS)
+    store.write(counts, "file_ledger", key="run_id", key_in_data=True, commit_id=cid)
+    return store.read("file_ledger", key="run_id", key_in_data=True).select(*LEDGER_COLUMNS)
 
 
 def _pair_stats_schema(spark: SparkSession):

@@ -108,14 +108,19 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
     def write(self, df: DataFrame, table: str, key: str | None = None, sort_within: list[str] | None = None,
-              extra_partitions: list[str] | None = None, commit_id: int | None = None) -> int:
+              extra_partitions: list[str] | None = None, commit_id: int | None = None,
+              key_in_data: bool = False) -> int:
         """Append df as one new commit; returns the commit id.
 
-        With `key`, the commit replaces only the key values it holds.
+        With `key`, the commit replaces only the key values it holds. The key
+        is a partition folder, unless `key_in_data` keeps it as a plain column:
+        for keys with many small values (one per landing file), where a folder
+        per value would mean many tiny files.
         """
         cid = commit_id if commit_id is not None else next_commit_id()
         _WRITTEN_SCHEMAS[self.path(table)] = df.schema
-        parts = [COMMIT] + ([key] if key else []) + list(extra_partitions or [])
+        folder_key = key if (key and not key_in_data) else None
+        parts = [COMMIT] + ([folder_key] if folder_key else []) + list(extra_partitions or [])
         out = df.withColumn(COMMIT, F.lit(cid).cast("bigint"))
         if len(parts) > 1 and not sort_within:
             out = _cluster_for_write(out, parts[1:])
@@ -180,13 +185,19 @@ class TableStore:
         return self._reader(table, schema).parquet(f"{self.path(table)}/{COMMIT}={commit_id}").drop(COMMIT)
 
     def read(self, table: str, schema: StructType | str | None = None, key: str | None = None,
-             empty_schema: StructType | str | None = None) -> DataFrame:
+             empty_schema: StructType | str | None = None, key_in_data: bool = False) -> DataFrame:
         """Current rows of a table; an absent table reads as empty with `empty_schema`."""
         if not self.exists(table):
             empty_schema = empty_schema or _WRITTEN_SCHEMAS.get(self.path(table))
             if empty_schema is None:
                 raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], empty_schema)
+        if key and key_in_data:
+            df = self._raw(table, schema)
+            # One row per (key, commit): a narrow two-column scan, then a join
+            # that adaptive execution plans from its measured size.
+            current = df.select(key, COMMIT).distinct().groupBy(key).agg(F.max(COMMIT).alias(COMMIT))
+            return df.join(current, [key, COMMIT], "left_semi").drop(COMMIT)
         paths = self._current_paths(table, key)
         if paths:
             return self._reader(table, schema).parquet(*paths).drop(COMMIT)

@@ -204,7 +204,7 @@ def test_payload_parsing(spark):
     assert ingest.ingest_message_files(spark, folder).collect() == ledger
     from convorec.plans.common import Inputs
 
-    dead = Inputs(spark, folder).store.read("file_dead_letters", key="run_id").collect()
+    dead = Inputs(spark, folder).store.read("file_dead_letters", key="run_id", key_in_data=True).collect()
     errs = {r["seq"]: r["error"] for r in dead}
     assert errs[2] == "user_id: Input should be a valid string; channel: Input should be a valid string"
     assert len(errs) == 5
