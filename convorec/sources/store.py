@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT = "commit"
+# Version of the table and stream-checkpoint layout. Raising it starts new
+# tables and checkpoints instead of resuming ones written in an older layout.
+LAYOUT_VERSION = 2
 _LAST_COMMIT = {"id": 0}
 # Schema of each table written by this process, so that a table whose only
 # writes were empty still reads back as an empty, typed DataFrame.
@@ -98,7 +101,7 @@ class TableStore:
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
         base = spark.conf.get("convorec.store.dir", None) or (shared_folder(spark) + "/convorec-store")
-        return cls(spark, f"{base.rstrip('/')}/{_digest(os.path.abspath(source_dir))}")
+        return cls(spark, f"{base.rstrip('/')}/v{LAYOUT_VERSION}/{_digest(os.path.abspath(source_dir))}")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
