@@ -8,7 +8,7 @@ campaign collapses before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convorec.functions.text import utc_date
@@ -82,12 +82,14 @@ def engagement_from_stats(stats: DataFrame) -> DataFrame:
 def recency_decay_scores(interactions: DataFrame, as_of=None, half_life_seconds: float = 7 * 86400.0) -> DataFrame:
     """Per campaign: sum of 0.5 ** (age / half_life) over arrivals at or before as_of.
 
-    `as_of` defaults to the latest received_at, a scalar subquery that Spark
-    evaluates once.
+    `as_of` is a timestamp text, a Column (such as a scalar subquery, which
+    Spark evaluates once) or None for the latest received_at of `interactions`.
     """
     df = interactions.select("campaign_id", "received_at")
     if as_of is None:
         as_of_col = interactions.agg(F.max("received_at")).scalar()
+    elif isinstance(as_of, Column):
+        as_of_col = as_of
     else:
         as_of_col = F.lit(as_of).cast("timestamp")
     df = df.withColumn("as_of", as_of_col)

@@ -53,6 +53,13 @@ class Inputs:
         """Campaign popularity from the pair aggregate, reusing its shuffle."""
         return engagement.engagement_from_stats(self.pair_stats)
 
+    @cached_property
+    def latest_arrival(self):
+        """Largest received_at over all arrivals, accepted or not (a scalar subquery)."""
+        from pyspark.sql import functions as F
+
+        return self.inbound.agg(F.max("received_at")).scalar()
+
     @cached_property
     def raw_vectors(self) -> DataFrame:
         return tables.message_vectors(self.spark, self.source_dir)

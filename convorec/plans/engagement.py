@@ -25,8 +25,9 @@ def campaign_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recency_decay_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per campaign: interactions weighted by age with a seven-day half-life."""
-    return eng.recency_decay_scores(Inputs(spark, source_dir).interactions)
+    """Per campaign: interactions weighted by age with a seven-day half-life, as of the latest arrival."""
+    inp = Inputs(spark, source_dir)
+    return eng.recency_decay_scores(inp.interactions, as_of=inp.latest_arrival)
 
 
 def user_activity_ttl(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def recommend_with_recency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top five per user with popularity replaced by recency-decayed engagement."""
     inp = Inputs(spark, source_dir)
     _, cands = candidates_for(inp, vectors.latest_message_vectors(inp.vector_store))
-    decay = eng.recency_decay_scores(inp.interactions).select("campaign_id", "decayed_engagement")
+    decay = eng.recency_decay_scores(inp.interactions, as_of=inp.latest_arrival).select(
+        "campaign_id", "decayed_engagement")
     scored = cands.join(decay, "campaign_id", "left").withColumn(
         "decayed_engagement", F.coalesce("decayed_engagement", F.lit(0.0))
     ).withColumn("total_score", F.col("decayed_engagement") + F.col("graph_weight"))

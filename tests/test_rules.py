@@ -278,3 +278,10 @@ def test_committed_files_are_not_ingested_again(spark):
     commits = {t: store.commits(t) for t in ("file_ledger", "file_interactions", "file_dead_letters")}
     assert ingest.ingest_message_files(spark, folder).collect() == first
     assert {t: store.commits(t) for t in commits} == commits
+
+
+def test_recency_as_of_is_the_latest_arrival_even_if_rejected(spark):
+    rows = [arrival(1, received_at=ts("2026-01-01T00:00:00")),
+            arrival(2, user_id="a b", received_at=ts("2026-01-08T00:00:00"))]
+    (r,) = engagement.recency_decay_scores(spark, source_folder(spark, rows)).collect()
+    assert r["interactions"] == 1 and abs(r["decayed_engagement"] - 0.5) < 1e-12
