@@ -90,20 +90,29 @@ def with_validation(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn("error", err).withColumn("accepted", F.col("error").isNull())
 
 
+def validated_arrivals(inbound: DataFrame) -> DataFrame:
+    """Distinct arrivals with `error` and `accepted`.
+
+    Validation runs before copies are dropped: copies are identical rows, so
+    the result is the same, and columns needed only by the rules (the message
+    text above all) are pruned before the shuffle on seq when a job does not
+    use them.
+    """
+    return distinct_arrivals(with_validation(inbound))
+
+
 def validate_messages(inbound: DataFrame) -> DataFrame:
     """seq, user_id, accepted, error for every distinct arrival."""
-    return with_validation(distinct_arrivals(inbound)).select("seq", "user_id", "accepted", "error")
+    return validated_arrivals(inbound).select("seq", "user_id", "accepted", "error")
 
 
 def accepted_arrivals(inbound: DataFrame) -> DataFrame:
     """Distinct arrivals that pass validation, with their original columns."""
-    v = with_validation(distinct_arrivals(inbound))
-    return v.filter(F.col("accepted")).drop("error", "accepted")
+    return validated_arrivals(inbound).filter(F.col("accepted")).drop("error", "accepted")
 
 
 def rejected_arrivals(inbound: DataFrame) -> DataFrame:
-    v = with_validation(distinct_arrivals(inbound))
-    return v.filter(~F.col("accepted")).drop("accepted")
+    return validated_arrivals(inbound).filter(~F.col("accepted")).drop("accepted")
 
 
 def dead_letter_payload() -> Column:
@@ -118,7 +127,7 @@ def dead_letters(inbound: DataFrame) -> DataFrame:
 
 def validation_counts_by_run(inbound: DataFrame) -> DataFrame:
     """Per run: arrivals, accepted, rejected and the run status."""
-    v = with_validation(distinct_arrivals(inbound).select("seq", "run_id", *REQUIRED_FIELDS))
+    v = validated_arrivals(inbound.select("seq", "run_id", *REQUIRED_FIELDS))
     agg = v.groupBy("run_id").agg(
         F.count("*").alias("records_in"),
         F.count_if(F.col("accepted")).alias("records_ok"),
