@@ -22,6 +22,16 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def is_single_value(text: Column) -> Column:
+    """True when text holds exactly one JSON value and nothing after it.
+
+    Wrapped in brackets, one value parses as a one-element array, while
+    trailing text or a second value makes it malformed or longer.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+
+
 def json_type(value: Column) -> Column:
     """Variant type name such as STRING, BIGINT, VOID (JSON null), OBJECT<...>."""
     return F.schema_of_variant(value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convorec.functions.json import as_json_string, is_object, json_type, parse_object
+from convorec.functions.json import as_json_string, is_object, is_single_value, json_type, parse_object
 from convorec.operators.validate import RECORD_FIELDS, error_text
 
 NOT_AN_OBJECT = "payload: Input should be a valid dictionary"
@@ -14,7 +14,7 @@ NOT_AN_OBJECT = "payload: Input should be a valid dictionary"
 def parse_payloads(raw: DataFrame) -> DataFrame:
     """One row per line: parse_ok, the eight string fields and type_errors."""
     parsed = raw.withColumn("_j", parse_object(F.col("payload"), RECORD_FIELDS))
-    ok = is_object(F.col("_j"))
+    ok = is_object(F.col("_j")) & is_single_value(F.col("payload"))
     fields = [F.when(ok, as_json_string(F.col("_j")[f])).alias(f) for f in RECORD_FIELDS]
     bad_type = [
         F.when(ok & F.col("_j")[f].isNotNull() & (json_type(F.col("_j")[f]) != "STRING"), F.lit(f))

@@ -191,6 +191,8 @@ def test_payload_parsing(spark):
         '{"user_id": 7, "message": "hi", "campaign_id": "c", "intent": "i", "channel": null}',
         '{"user_id": "u1", "user_id": "u2", "message": "caf\\u00e9", "campaign_id": "c", "intent": "i", "x": {"y": 1}}',
         "5", "", '{"user_id": "u1"', "[1, 2]",
+        '{"user_id": "u1", "message": "hi", "campaign_id": "c", "intent": "i"} trailing',
+        '{"user_id": "u1"}{"user_id": "u2"}',
     ]
     raw = [(i + 1, "f1", i + 1, ts("2026-01-01T00:00:00"), p) for i, p in enumerate(lines)]
     folder = source_folder(spark, None, {"raw_payloads": (raw, RAW_SCHEMA)})
@@ -198,16 +200,16 @@ def test_payload_parsing(spark):
     assert got[1]["parse_ok"] and got[1]["type_errors"] == []
     assert got[2]["user_id"] is None and got[2]["type_errors"] == ["user_id", "channel"]
     assert got[3]["user_id"] == "u2" and got[3]["message"] == "café"
-    assert [got[i]["parse_ok"] for i in (4, 5, 6, 7)] == [False] * 4
+    assert [got[i]["parse_ok"] for i in (4, 5, 6, 7, 8, 9)] == [False] * 6
     ledger = ingest.ingest_message_files(spark, folder).collect()
-    assert [(r["records_in"], r["records_ok"], r["status"]) for r in ledger] == [(7, 2, "partial")]
+    assert [(r["records_in"], r["records_ok"], r["status"]) for r in ledger] == [(9, 2, "partial")]
     assert ingest.ingest_message_files(spark, folder).collect() == ledger
     from convorec.plans.common import Inputs
 
     dead = Inputs(spark, folder).store.read("file_dead_letters", key="run_id", key_in_data=True).collect()
     errs = {r["seq"]: r["error"] for r in dead}
     assert errs[2] == "user_id: Input should be a valid string; channel: Input should be a valid string"
-    assert len(errs) == 5
+    assert len(errs) == 7
 
 
 def test_payload_type_error_replaces_other_checks(spark):
