@@ -39,7 +39,10 @@ def _stack(series: pd.Series) -> np.ndarray:
 
 
 def local_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Top k vectors per query by (similarity desc, seq asc) within one block pair."""
+    """Top k vectors per query by (similarity desc, seq asc) within one block pair.
+
+    A `k` column on the queries, when present, gives each query its own k.
+    """
     if len(queries) == 0 or len(vectors) == 0:
         return _hits_frame([], [], [], [])
     q = _stack(queries["embedding"])
@@ -47,6 +50,7 @@ def local_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
     seqs = vectors["seq"].to_numpy()
     users = vectors["user_id"].to_numpy()
     qids = queries["qid"].to_numpy()
+    own_k = queries["k"].to_numpy() if "k" in queries.columns else None
     kk = min(k, len(vectors))
     out_q, out_s, out_u, out_sim = [], [], [], []
     for start in range(0, len(q), QUERY_CHUNK):
@@ -59,7 +63,8 @@ def local_top_k(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
         for i in range(sims.shape[0]):
             row = sims[i]
             cand = np.nonzero(row >= thresh[i])[0]
-            order = np.lexsort((seqs[cand], -row[cand]))[:kk]
+            limit = kk if own_k is None else min(kk, int(own_k[start + i]))
+            order = np.lexsort((seqs[cand], -row[cand]))[:limit]
             idx = cand[order]
             out_q.extend([qids[start + i]] * len(idx))
             out_s.extend(seqs[idx].tolist())
@@ -101,12 +106,13 @@ def block_counts(n_queries: int, n_vectors: int, parallelism: int) -> tuple[int,
 
 
 def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, n_queries: int | None = None,
-                n_vectors: int | None = None) -> DataFrame:
+                n_vectors: int | None = None, per_query_k: bool = False) -> DataFrame:
     """Exact cosine top k of unit vectors.
 
     queries: (qid string, embedding array<float>); vectors: (seq, user_id,
     embedding). Returns qid, hit_rank, hit_seq, hit_user_id, similarity.
-    Up to PAIR_BUDGET query x vector pairs, every block pair is multiplied;
+    With per_query_k, queries carry an int column `k` (at most `k`) and each
+    gets its own number of hits. Up to PAIR_BUDGET query x vector pairs, every block pair is multiplied;
     beyond it, the search prunes by cosine cells and stays exact.
     """
     spark = queries.sparkSession
@@ -114,21 +120,23 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, n_queries: int |
         n_queries = queries.count()
     if n_vectors is None:
         n_vectors = vectors.count()
-    if n_queries * n_vectors > PAIR_BUDGET:
+    if n_queries * n_vectors > PAIR_BUDGET and not per_query_k:
         from convorec.operators import cells
 
         centroids = cells.train_cells(vectors)
         assigned = cells.assign_cells(vectors, centroids).select("seq", "user_id", "embedding", "cell")
         return cells.pruned_exact_top_k(queries, assigned.checkpoint(eager=True), centroids, k)
     bq, bv = block_counts(n_queries, n_vectors, spark.sparkContext.defaultParallelism)
+    own_k = F.col("k").cast("int") if per_query_k else F.lit(k)
     q = queries.select(
         F.lit(True).alias("is_query"), "qid", F.lit(-1).cast("bigint").alias("seq"),
-        F.lit("").alias("user_id"), "embedding",
+        F.lit("").alias("user_id"), "embedding", own_k.alias("k"),
         F.pmod(F.xxhash64("qid"), F.lit(bq)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bv - 1))).alias("vb"),
     )
     v = vectors.select(
         F.lit(False).alias("is_query"), F.lit("").alias("qid"), "seq", "user_id", "embedding",
+        F.lit(0).alias("k"),
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
         F.pmod(F.xxhash64("seq"), F.lit(bv)).alias("vb"),
     )

@@ -99,8 +99,13 @@ def recommend_for_requests(spark: SparkSession, source_dir: str) -> DataFrame:
             [], "request_id bigint, user_id string, rank int, campaign_id string, engagement_score bigint, "
                 "graph_weight bigint, total_score bigint")
     latest = vectors.latest_message_vectors(inp.vector_store)
-    queries = latest.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-    hits = user_hits(inp, queries, OVERFETCH * int(max_k))
+    # Each user is searched once, for the largest list any of their requests asked for.
+    user_k = requests.groupBy("user_id").agg((F.max("top_k") * OVERFETCH).alias("k"))
+    queries = latest.join(user_k, "user_id", "inner").select(F.col("user_id").alias("qid"), "embedding", "k")
+    from convorec.operators.search import exact_top_k
+
+    hits = exact_top_k(queries, inp.vector_store, OVERFETCH * int(max_k), n_vectors=inp.vector_count,
+                       per_query_k=True).withColumnRenamed("qid", "user_id")
     per_req = requests.join(hits, "user_id", "inner").filter(F.col("hit_rank") <= OVERFETCH * F.col("top_k"))
     best = per_req.groupBy("request_id", "top_k", "hit_user_id").agg(F.min("hit_rank").alias("best"))
     from pyspark.sql import Window
