@@ -3,8 +3,6 @@
 The arrivals here are made up for the tests.
 """
 
-
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -79,4 +77,3 @@ def test_valid_plus_rejected_is_input(spark):
     counts = ingest.validation_counts_by_run(spark, folder).agg(
         F.sum("records_in"), F.sum("records_ok"), F.sum("records_dlq")).first()
     assert counts[0] == n_in and counts[1] + counts[2] == n_in
-
