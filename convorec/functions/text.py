@@ -43,8 +43,13 @@ def utc_date(ts: Column) -> Column:
 
 
 def parse_event_time(text: Column) -> Column:
-    """Read client event-time text; null unless it has the ISO form and a valid date."""
-    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
+    """Read client event-time text; null unless it has the ISO form and a valid date.
+
+    Text without an offset is read as UTC, whatever the session time zone.
+    """
+    has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("+00:00")))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
 def stable_uuid(namespace: str, key: Column) -> Column:
