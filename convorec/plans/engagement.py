@@ -138,7 +138,7 @@ def retention_split(spark: SparkSession, source_dir: str, as_of: str = RETENTION
         "tier", F.when(F.col("received_at") < msg_cut, "archive").otherwise("hot")
     )
     cid = inp.store.write(tiered, "interactions_tiered", extra_partitions=["tier"])
-    edge_cut = F.add_months(as_of_ts, -12)
+    edge_cut = F.timestamp_add("MONTH", F.lit(-12), as_of_ts)
     edge_time = F.coalesce(F.col("last_seen"), F.col("first_seen"))
     edges = inp.edges.withColumn("tier", F.when(edge_time < edge_cut, "archive").otherwise("hot"))
     inp.store.write(edges, "edges_tiered", extra_partitions=["tier"], commit_id=cid)
