@@ -287,3 +287,19 @@ def test_recency_as_of_is_the_latest_arrival_even_if_rejected(spark):
             arrival(2, user_id="a b", received_at=ts("2026-01-08T00:00:00"))]
     (r,) = engagement.recency_decay_scores(spark, source_folder(spark, rows)).collect()
     assert r["interactions"] == 1 and abs(r["decayed_engagement"] - 0.5) < 1e-12
+
+
+def test_event_time_and_utc_text_in_another_session_zone(spark):
+    from convorec.functions.text import parse_event_time, utc_date, utc_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([("2025-07-01T00:36:52",), ("2025-07-01T02:36:52+02:00",), ("2025-07-01 00:36:52Z",)],
+                                   "t string")
+        got = df.select(utc_text(parse_event_time(F.col("t"))).alias("u"),
+                        utc_date(parse_event_time(F.col("t"))).alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {r["u"] for r in got} == {"2025-07-01T00:36:52.000000+00:00"}
+    assert {str(r["d"]) for r in got} == {"2025-07-01"}
