@@ -17,7 +17,9 @@ def global_position(df: DataFrame, order_col: str, name: str = "position") -> Da
     local = ranged.withColumn(
         "_r", F.row_number().over(Window.partitionBy("_p").orderBy(order_col))
     )
-    counts = ranged.groupBy("_p").agg(F.count("*").alias("_n"))
+    # Counts come from the numbered rows themselves, so both sides share one
+    # range shuffle and agree on partition ids.
+    counts = local.groupBy("_p").agg(F.max("_r").alias("_n"))
     offsets = counts.select(
         "_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
     )
