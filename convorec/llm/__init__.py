@@ -9,7 +9,7 @@ this package.
   language.py         language identification (naive Bayes over character n-grams)
   quality.py          quality scores (factorisation machine)
   piece_counts.py     word-piece counts (longest-match automaton)
-  secrets.py          credentials and who owns them
+  credentials.py      credentials and who owns them
   contamination.py    benchmark passages inside documents
   packing.py          fixed-length training sequences (cutting stock)
   similar_sets.py     near copies by shingle overlap (heavy-light set join)

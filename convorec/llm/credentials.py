@@ -114,3 +114,25 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, id: str = "doc_id
     joined = scanned.select("row", "id").join(spans, "row", "left")
     return joined.select(F.col("id").alias(id), F.coalesce(ordered, F.array().cast(
         "array<struct<kind:string,start:bigint,end:bigint,repositories:bigint,owners:bigint,example:boolean>>")).alias("secrets"))
+
+
+def redact(docs: DataFrame, repository: str, owner: str, text: str = "text", mark: str = "[secret]") -> DataFrame:
+    """Documents with `mark` in place of every credential that is not a widely copied example.
+
+    All rows and columns stay; texts without such credentials do not change.
+    """
+    key = F.xxhash64(*docs.columns)
+    found = find_secrets(docs.select(key.alias("_key"), text, *{repository, owner}), repository, owner, "_key", text)
+    spans = written(found.withColumn("_spans", F.filter("secrets", lambda s: ~s["example"]))
+                    .where(F.size("_spans") > 0).select("_key", "_spans").dropDuplicates(["_key"]))
+    whole = F.col(text)
+    state = lambda done, at: F.struct(done.alias("done"), at.cast("bigint").alias("at"))
+    piece = lambda first, last: F.substring(whole, first.cast("int") + 1, F.greatest(last - first, F.lit(0)).cast("int"))
+    # Spans of different kinds may overlap: what lies inside the last one adds nothing.
+    hidden = F.aggregate(
+        "_spans", state(F.lit(""), F.lit(0)),
+        lambda s, x: F.when(x["start"] < s["at"], state(s["done"], F.greatest(s["at"], x["end"])))
+        .otherwise(state(F.concat(s["done"], piece(s["at"], x["start"]), F.lit(mark)), x["end"])),
+        lambda s: F.concat(s["done"], piece(s["at"], F.length(whole).cast("bigint"))))
+    out = docs.withColumn("_key", key).join(spans, "_key", "left")
+    return out.withColumn(text, F.when(F.col("_spans").isNull(), whole).otherwise(hidden)).select(*docs.columns)

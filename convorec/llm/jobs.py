@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convorec.llm import contamination, language, packing, piece_counts, quality, secrets, similar_sets
+from convorec.llm import (
+    contamination, credentials, language, mixing_model, packing, piece_counts, quality, repeated_text, similar_sets,
+    vector_graph,
+)
 from convorec.sources.tables import read_table
 
 
@@ -65,7 +68,7 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The source of a document stands for both its repository and its owner.
     """
-    found = secrets.find_secrets(read_table(spark, source_dir, "documents"), repository="source", owner="source")
+    found = credentials.find_secrets(read_table(spark, source_dir, "documents"), repository="source", owner="source")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     named = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
@@ -73,3 +76,23 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         _sha256(joined(named)).alias("base_sha256"), joined(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: ~s["example"])).cast("bigint").alias("n_live"))
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document earlier documents already hold in strings of 50 bytes."""
+    found = repeated_text.remove_repeats(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings grouped by a cosine of 0.9 or more."""
+    return vector_graph.near_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from four fifths of them."""
+    docs = read_table(spark, source_dir, "documents")
+    scored = mixing_model.score(docs, docs.where(~held_out(5, 1)))
+    return scored.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")

@@ -19,6 +19,7 @@ of them; further pairs are only made between members that are still apart.
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -180,7 +181,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
     # Cost of both ways for each small size: entries scanned, and subsets made.
     scanned = {r["n"]: r["cost"] for r in lists.where(F.col("n") < SMALLEST_LISTED).groupBy("n").agg(F.sum("sets").alias("cost")).collect()}
     amount = {r["n"]: r["count"] for r in several.where(F.col("n") < SMALLEST_LISTED).groupBy("n").count().collect()}
-    made = {n: count * sum(1 for k in range(n - _least_overlap(n, percent) + 1) for _ in combinations(range(n), k)) for n, count in amount.items()}
+    made = {n: count * sum(comb(n, k) for k in range(n - _least_overlap(n, percent) + 1)) for n, count in amount.items()}
     cost = lambda size: sum(c for n, c in made.items() if n < size) + sum(c for n, c in scanned.items() if n >= size)
     boundary = min(range(SMALLEST_LISTED + 1), key=cost)
     links = _subset_links(several.where(F.col("n") < boundary), kind, percent)
