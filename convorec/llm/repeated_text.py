@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convorec.llm.shared import hash_bitmap, in_bitmap, map_batches, written
 from convorec.llm.textblocks import Block, RollingHash, blocks, mix
 
-ANCHOR = 16
+# Short anchors make fewer phrases; long ones are less often shared by chance.
+ANCHOR = 24
 COUNTED = 1 << 20
 
 
@@ -110,7 +111,7 @@ def _phrases(docs: DataFrame, kind: str, anchors: np.ndarray, length: int) -> Da
                    "phrase": found.names()[known], "start": found.first[known] - begin,
                    "end": found.last[known] + length - begin}
 
-    return map_batches(docs, list_phrases, f"id {kind}, key bigint, anchor bigint, phrase bigint, start int, end int")
+    return map_batches(docs, list_phrases, f"id {kind}, key int, anchor bigint, phrase bigint, start int, end int")
 
 
 def _strings(docs: DataFrame, kind: str, wanted: np.ndarray, length: int) -> DataFrame:
@@ -118,7 +119,7 @@ def _strings(docs: DataFrame, kind: str, wanted: np.ndarray, length: int) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def list_strings(batch: pa.RecordBatch):
-        keys = batch.column(1).to_numpy().view(np.uint64)
+        keys = batch.column(1).to_numpy().astype(np.int64).view(np.uint64)
         for block in blocks(batch.column(2)):
             found = Phrases(block, length)
             chosen = np.flatnonzero(in_bitmap(shared.value, found.names() ^ keys[block.first + found.text]))
@@ -129,7 +130,7 @@ def _strings(docs: DataFrame, kind: str, wanted: np.ndarray, length: int) -> Dat
             yield {"id": batch.column(0).take(row), "key": batch.column(1).take(row),
                    "string": found.rolling.ranges(place, place + length), "start": place - block.offsets[text]}
 
-    return map_batches(docs, list_strings, f"id {kind}, key bigint, string bigint, start int")
+    return map_batches(docs, list_strings, f"id {kind}, key int, string bigint, start int")
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -143,21 +144,24 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     nothing; rows with equal ids do not remove each other's text.
     """
     kind = docs.schema[id].dataType.simpleString()
-    docs = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("key"), F.col(text).alias("text"))
+    docs = docs.select(F.col(id).alias("id"), F.hash(id, text).alias("key"), F.col(text).alias("text"))
     known = docs.where("id IS NOT NULL")
     anchors = hash_bitmap(_shared_anchors(known.select("text"), length), "anchor", 27)
-    phrases = written(_phrases(known, kind, anchors, length))
-    owners = written(phrases.groupBy("anchor", "phrase").agg(F.min(F.struct("id", "key")).alias("first")))
-    whole = phrases.join(owners.select("phrase", "anchor", F.col("first.id").alias("first")), ["anchor", "phrase"]).where("first < id")
+    first = lambda value, by: F.min(value).over(Window.partitionBy(by))
+    phrases = _phrases(known, kind, anchors, length).withColumn("first", first(F.struct("id", "key"), "phrase"))
+    # A repeated phrase is a span; the names are only needed of the first of its kind.
+    repeated = F.col("first.id") < F.col("id")
+    phrases = written(phrases.select("id", "key", "start", "end", repeated.alias("repeated"), F.when(~repeated, F.col("anchor")).alias("anchor"),
+                                     F.when(~repeated, F.col("phrase")).alias("phrase")))
 
     # Phrases that differ but share an anchor may still share some of their strings.
-    partly = owners.join(owners.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor", "left_semi")
-    wanted = hash_bitmap(partly.select(F.col("phrase").bitwiseXOR(F.col("first.key")).alias("name")), "name", 27)
-    strings = written(_strings(known, kind, wanted, length))
-    first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    single = strings.join(first, "string").where("first < id")
-    spans = whole.select("key", "start", "end").unionByName(single.select("key", "start", (F.col("start") + length).alias("end")))
-    spans = spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    single = phrases.where("NOT repeated").select("anchor", "phrase", "key").distinct()
+    partly = single.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
+    wanted = hash_bitmap(partly.select(F.col("phrase").bitwiseXOR(F.col("key").cast("bigint")).alias("name")), "name", 27)
+    strings = _strings(known, kind, wanted, length).withColumn("first", first("id", "string")).where("first < id")
+    spans = phrases.where("repeated").select("id", "key", "start", "end").unionByName(
+        strings.select("id", "key", "start", (F.col("start") + length).alias("end")))
+    spans = spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batch: pa.RecordBatch):
         removed, kept, sizes = [], [], []
@@ -177,6 +181,6 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
             sizes.append(len(data))
         yield {"id": batch.column(0), "n_bytes": sizes, "removed": removed, "kept": kept}
 
-    out = map_batches(docs.join(spans, "key", "left").select("id", "text", "spans"), cut,
+    out = map_batches(docs.join(spans, ["id", "key"], "left").select("id", "text", "spans"), cut,
                       f"id {kind}, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary")
     return out.withColumnRenamed("id", id)

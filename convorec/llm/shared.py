@@ -26,6 +26,7 @@ def written(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = f"{shared_folder(spark)}/text-steps/{uuid.uuid4().hex}"
     _MADE.append((spark, folder))
+    spark._jvm.System.gc()  # lets Spark delete the shuffle files of finished steps
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
