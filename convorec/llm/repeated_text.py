@@ -47,7 +47,7 @@ class Phrases:
         self.rolling = RollingHash(block.data)
         self.length = length
         if n < length:
-            self.text = self.first = self.last = np.zeros(0, dtype=np.int64)
+            self.text = self.first = self.last = self.middle = np.zeros(0, dtype=np.int64)
             self.anchor = np.zeros(0, dtype=np.uint64)
             return
         place = np.arange(n - ANCHOR + 1)
@@ -66,11 +66,24 @@ class Phrases:
         self.first = inside[begin]
         self.last = inside[np.append(begin[1:], len(at)) - 1] if len(at) else begin
         self.anchor = hashes[at[begin]]
+        # Strings up to here hold the bytes before the anchor, those from here on the bytes behind it.
+        self.middle = at[begin] - (length - ANCHOR) // 2
 
     def names(self) -> np.ndarray:
         """Equal for equal phrases."""
         return mix(self.rolling.ranges(self.first, self.last + self.length) + (self.last - self.first).astype(np.uint64))
 
+    def sides(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Equal for phrases that may share strings left or right of the middle, as 32-bit hashes."""
+        anchor = self.middle + (self.length - ANCHOR) // 2
+        out = []
+        for used, start, end in ((self.first <= self.middle, self.middle, anchor + ANCHOR),
+                                 (self.last >= self.middle, anchor, self.middle + self.length)):
+            value = names.copy()
+            value[used] = self.rolling.ranges(start[used], end[used])
+            out.append((value >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        return out[0], out[1]
+
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     """Anchors that more than one text has."""
@@ -107,25 +120,30 @@ def _phrases(docs: DataFrame, kind: str, anchors: np.ndarray, length: int) -> Da
             known = np.flatnonzero(in_bitmap(shared.value, found.anchor))
             row = pa.array(block.first + found.text[known])
             begin = block.offsets[found.text[known]]
-            yield {"id": batch.column(0).take(row), "key": batch.column(1).take(row), "anchor": found.anchor[known],
-                   "phrase": found.names()[known], "start": found.first[known] - begin,
+            names = found.names()
+            left, right = found.sides(names)
+            yield {"id": batch.column(0).take(row), "key": batch.column(1).take(row), "left": left[known],
+                   "right": right[known], "phrase": names[known], "start": found.first[known] - begin,
                    "end": found.last[known] + length - begin}
 
-    return map_batches(docs, list_phrases, f"id {kind}, key int, anchor bigint, phrase bigint, start int, end int")
+    return map_batches(docs, list_phrases, f"id {kind}, key int, left int, right int, phrase bigint, start int, end int")
 
 
-def _strings(docs: DataFrame, kind: str, wanted: np.ndarray, length: int) -> DataFrame:
-    """Every string of the phrases whose name and document are wanted."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+def _strings(docs: DataFrame, kind: str, left: np.ndarray, right: np.ndarray, length: int) -> DataFrame:
+    """The strings left and right of the middle of the phrases whose name and document are wanted there."""
+    shared = docs.sparkSession.sparkContext.broadcast((left, right))
 
     def list_strings(batch: pa.RecordBatch):
         keys = batch.column(1).to_numpy().astype(np.int64).view(np.uint64)
         for block in blocks(batch.column(2)):
             found = Phrases(block, length)
-            chosen = np.flatnonzero(in_bitmap(shared.value, found.names() ^ keys[block.first + found.text]))
-            size = found.last[chosen] - found.first[chosen] + 1
-            place = np.repeat(found.first[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            text = np.repeat(found.text[chosen], size)
+            names = found.names() ^ keys[block.first + found.text]
+            left, right = (in_bitmap(bits, names) for bits in shared.value)
+            first = np.where(left, found.first, np.maximum(found.first, found.middle))
+            last = np.where(right, found.last, np.minimum(found.last, found.middle))
+            size = np.where(left | right, np.maximum(last - first + 1, 0), 0)
+            place = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            text = np.repeat(found.text, size)
             row = pa.array(block.first + text)
             yield {"id": batch.column(0).take(row), "key": batch.column(1).take(row),
                    "string": found.rolling.ranges(place, place + length), "start": place - block.offsets[text]}
@@ -151,14 +169,14 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     phrases = _phrases(known, kind, anchors, length).withColumn("first", first(F.struct("id", "key"), "phrase"))
     # A repeated phrase is a span; the names are only needed of the first of its kind.
     repeated = F.col("first.id") < F.col("id")
-    phrases = written(phrases.select("id", "key", "start", "end", repeated.alias("repeated"), F.when(~repeated, F.col("anchor")).alias("anchor"),
-                                     F.when(~repeated, F.col("phrase")).alias("phrase")))
-
-    # Phrases that differ but share an anchor may still share some of their strings.
-    single = phrases.where("NOT repeated").select("anchor", "phrase", "key").distinct()
-    partly = single.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-    wanted = hash_bitmap(partly.select(F.col("phrase").bitwiseXOR(F.col("key").cast("bigint")).alias("name")), "name", 27)
-    strings = _strings(known, kind, wanted, length).withColumn("first", first("id", "string")).where("first < id")
+    phrases = written(phrases.select("id", "key", "start", "end", repeated.alias("repeated"), *[F.when(~repeated, F.col(c)).alias(c) for c in ("left", "right", "phrase")]))
+
+    # Phrases that differ may still share strings if the bytes on one side of their anchors agree.
+    single = phrases.where("NOT repeated").select("left", "right", "phrase", "key").distinct()
+    name = F.col("phrase").bitwiseXOR(F.col("key").cast("bigint")).alias("name")
+    partly = lambda side: hash_bitmap(
+        single.select(name, F.count("*").over(Window.partitionBy(side)).alias("n")).where("n > 1"), "name", 27)
+    strings = _strings(known, kind, partly("left"), partly("right"), length).withColumn("first", first("id", "string")).where("first < id")
     spans = phrases.where("repeated").select("id", "key", "start", "end").unionByName(
         strings.select("id", "key", "start", (F.col("start") + length).alias("end")))
     spans = spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
