@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
+STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def parse_object(text: Column, fields: tuple[str, ...]) -> Column:
@@ -15,7 +16,7 @@ def parse_object(text: Column, fields: tuple[str, ...]) -> Column:
     the raw text in `_corrupt_record`; empty text gives null.
     """
     schema = ", ".join(f"`{f}` variant" for f in fields) + f", `{CORRUPT}` string"
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(text, schema, {**STRICT, "mode": "PERMISSIVE"})
 
 
 def is_object(parsed: Column) -> Column:
@@ -25,11 +26,13 @@ def is_object(parsed: Column) -> Column:
 def is_single_value(text: Column) -> Column:
     """True when text holds exactly one JSON value and nothing after it.
 
-    Wrapped in brackets, one value parses as a one-element array, while
-    trailing text or a second value makes it malformed or longer.
+    Wrapped in brackets, one value parses as a one-element array; wrapped as a
+    field, as an object. Text behind the value may close one of the two
+    wrappers early, but never both, so it fails at least one of the tests.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"value string, `{CORRUPT}` string", STRICT)
+    return F.coalesce((F.size(items) == 1) & field[CORRUPT].isNull(), F.lit(False))
 
 
 def json_type(value: Column) -> Column:
@@ -44,5 +47,4 @@ def as_json_string(value: Column) -> Column:
 
 def is_valid_json(text: Column) -> Column:
     """True for any well-formed JSON value; objects with duplicate keys count as valid."""
-    obj = F.from_json(text, f"`{CORRUPT}` string", {"columnNameOfCorruptRecord": CORRUPT})
-    return F.try_parse_json(text).isNotNull() | (obj.isNotNull() & obj[CORRUPT].isNull())
+    return is_single_value(text)

@@ -145,6 +145,8 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
             for c, r in zip(empty, worst):
                 new[c] = np.asarray(r["embedding"], dtype=np.float64)
         previous, current = (None if empty else current), _matrix(new)
+    else:
+        raise RuntimeError(f"cells still change after {MAX_REFINE_PASSES} passes")
     return current.astype(np.float32)
 
 
@@ -194,73 +196,6 @@ def cell_top_k(queries: DataFrame, cells: DataFrame, centroids: np.ndarray, k: i
     return rank_hits(_cell_product(probed, cells, k), k)
 
 
-def cell_radii(cells: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """Largest angle between each cell's centroid and its members (0 for empty cells)."""
-    cm = _matrix(centroids)
-
-    @F.pandas_udf("double")
-    def own_sim(vecs: pd.Series, cell: pd.Series) -> pd.Series:
-        if len(vecs) == 0:
-            return pd.Series([], dtype="float64")
-        m = _stack(vecs)
-        m = m / np.linalg.norm(m, axis=1, keepdims=True)
-        return pd.Series(np.einsum("ij,ij->i", m, cm[cell.to_numpy()]))
-
-    mins = cells.groupBy("cell").agg(F.min(own_sim(F.col("embedding"), F.col("cell"))).alias("s")).collect()
-    radii = np.zeros(len(cm))
-    for r in mins:
-        radii[int(r["cell"])] = math.acos(max(-1.0, min(1.0, float(r["s"]))))
-    return radii
-
-
-# Margin added to similarity bounds against rounding in the angle arithmetic.
-BOUND_MARGIN = 1e-9
-
-
-def pruned_exact_top_k(queries: DataFrame, cells: DataFrame, centroids: np.ndarray, k: int,
-                       nprobe: int = NPROBE) -> DataFrame:
-    """Exact top k per query, searching only cells that can still hold a top-k vector.
-
-    A first pass searches the nprobe nearest cells and gives each query a
-    provisional k-th similarity s_k. By the triangle inequality on angles, no
-    vector of cell c is more similar to q than cos(max(0, angle(q, c) - r_c)),
-    where r_c is the cell's radius; only cells whose bound reaches s_k are
-    searched in the second pass. The union of both passes holds the exact top
-    k, since the k-th similarity only rises as candidates are added.
-    """
-    first = cell_top_k(queries, cells, centroids, k, nprobe)
-    kth = first.groupBy("qid").agg(
-        F.count("*").alias("n"), F.min("similarity").alias("s_k")
-    ).select("qid", F.when(F.col("n") >= k, F.col("s_k")).otherwise(F.lit(-2.0)).alias("s_k"))
-    cm = _matrix(centroids)
-    radii = cell_radii(cells, centroids)
-    n = min(nprobe, len(cm))
-
-    @F.pandas_udf("array<int>")
-    def more_cells(vecs: pd.Series, s_k: pd.Series) -> pd.Series:
-        if len(vecs) == 0:
-            return pd.Series([], dtype=object)
-        q = _stack(vecs)
-        q = q / np.linalg.norm(q, axis=1, keepdims=True)
-        sims = q @ cm.T
-        order = np.lexsort((np.tile(np.arange(cm.shape[0]), (len(sims), 1)), -sims), axis=1)
-        angles = np.arccos(np.clip(sims, -1.0, 1.0))
-        bound = np.cos(np.maximum(0.0, angles - radii[None, :])) + BOUND_MARGIN
-        out = []
-        for i in range(len(q)):
-            probed = set(order[i, :n].tolist())
-            reach = np.nonzero(bound[i] >= s_k.iloc[i])[0]
-            out.append([int(c) for c in reach if c not in probed])
-        return pd.Series(out)
-
-    q2 = queries.join(kth, "qid", "left").select(
-        "qid", "embedding", F.explode(more_cells(F.col("embedding"), F.coalesce("s_k", F.lit(-2.0)))).alias("cell")
-    )
-    second = _cell_product(q2, cells, k)
-    firsts = first.select("qid", "hit_seq", "hit_user_id", "similarity")
-    return rank_hits(firsts.unionByName(second), k)
-
-
 def recall_at_k(approx: DataFrame, exact: DataFrame, k: int) -> DataFrame:
     """Mean share of each query's exact top-k hits found by the approximate search."""
     e = exact.filter(F.col("hit_rank") <= k).select("qid", "hit_seq")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from convorec.operators.ordering import global_position
+
 LEDGER_COLUMNS = ("run_id", "started_at", "finished_at", "records_in", "records_ok", "records_dlq", "status")
 
 
@@ -45,16 +47,16 @@ def recent_runs(ledger: DataFrame, n: int = 10) -> DataFrame:
 def run_health(ledger: DataFrame, lookback: int = 5) -> DataFrame:
     """Flag throughput drops and reject spikes against the previous finished runs.
 
-    The ledger has one row per ingest batch, a count that grows with wall-clock
-    time rather than data volume, so the ordered window runs over a small table.
+    Runs are numbered across partitions, and each sends its counts to the runs
+    that follow it, so no task has to sort the whole ledger.
     """
-    done = ledger.filter(F.col("status") != "running")
-    w = Window.orderBy("started_at", "run_id").rowsBetween(-lookback, -1)
-    out = done.select(
-        "run_id", "started_at", "records_ok", "records_dlq",
-        F.avg("records_ok").over(w).alias("prev_ok_mean"),
-        F.avg("records_dlq").over(w).alias("prev_dlq_mean"),
-    )
+    done = ledger.filter(F.col("status") != "running").select(
+        "run_id", "started_at", "records_ok", "records_dlq", F.struct("started_at", "run_id").alias("_order"))
+    done = global_position(done, "_order", "_at")
+    before = done.select(
+        F.explode(F.sequence(F.col("_at") + 1, F.col("_at") + lookback)).alias("_at"), "records_ok", "records_dlq",
+    ).groupBy("_at").agg(F.avg("records_ok").alias("prev_ok_mean"), F.avg("records_dlq").alias("prev_dlq_mean"))
+    out = done.join(before, "_at", "left").drop("_at", "_order")
     return out.withColumn(
         "throughput_drop", F.coalesce(F.col("records_ok") < 0.5 * F.col("prev_ok_mean"), F.lit(False))
     ).withColumn(

@@ -27,9 +27,6 @@ HIT_SCHEMA = "qid string, hit_seq bigint, hit_user_id string, similarity double"
 VECTOR_BLOCK_ROWS = 65536
 QUERY_BLOCK_ROWS = 8192
 QUERY_CHUNK = 256
-# Above this many query x vector pairs, exact search prunes by cells instead
-# of multiplying every block pair.
-PAIR_BUDGET = 2_000_000_000
 
 
 def _stack(series: pd.Series) -> np.ndarray:
@@ -112,20 +109,13 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int, n_queries: int |
     queries: (qid string, embedding array<float>); vectors: (seq, user_id,
     embedding). Returns qid, hit_rank, hit_seq, hit_user_id, similarity.
     With per_query_k, queries carry an int column `k` (at most `k`) and each
-    gets its own number of hits. Up to PAIR_BUDGET query x vector pairs, every block pair is multiplied;
-    beyond it, the search prunes by cosine cells and stays exact.
+    gets its own number of hits.
     """
     spark = queries.sparkSession
     if n_queries is None:
         n_queries = queries.count()
     if n_vectors is None:
         n_vectors = vectors.count()
-    if n_queries * n_vectors > PAIR_BUDGET and not per_query_k:
-        from convorec.operators import cells
-
-        centroids = cells.train_cells(vectors)
-        assigned = cells.assign_cells(vectors, centroids).select("seq", "user_id", "embedding", "cell")
-        return cells.pruned_exact_top_k(queries, assigned.checkpoint(eager=True), centroids, k)
     bq, bv = block_counts(n_queries, n_vectors, spark.sparkContext.defaultParallelism)
     own_k = F.col("k").cast("int") if per_query_k else F.lit(k)
     q = queries.select(

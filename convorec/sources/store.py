@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 COMMIT = "commit"
 # Version of the table and stream-checkpoint layout. Raising it starts new
 # tables and checkpoints instead of resuming ones written in an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 _LAST_COMMIT = {"id": 0}
 # Schema of each table written by this process, so that a table whose only
 # writes were empty still reads back as an empty, typed DataFrame.
@@ -71,9 +71,11 @@ def _cluster_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
 
     With adaptive execution the rebalance hint splits a skewed (hot) key over
     several tasks and merges small ones. Streaming micro-batches of stateful
-    queries run without it, and there the hint is dropped, so a deterministic
-    salted repartition takes its place.
+salted repartition takes its place. A micro-batch has one batch id, so rows
+    keyed by it alone stay where they are and all tasks write.
     """
+    if keys == ["batch_id"]:
+        return df
     if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") == "true":
         return df.hint("rebalance", *keys)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SALT))
@@ -101,7 +103,7 @@ class TableStore:
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
         base = spark.conf.get("convorec.store.dir", None) or (shared_folder(spark) + "/convorec-store")
-        return cls(spark, f"{base.rstrip('/')}/v{LAYOUT_VERSION}/{_digest(os.path.abspath(source_dir))}")
+        return cls(spark, f"{base.rstrip('/')}/v{LAYOUT_VERSION}/{_digest(source_dir.rstrip('/') if '://' in source_dir else os.path.abspath(source_dir))}")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -125,6 +127,12 @@ class TableStore:
         folder_key = key if (key and not key_in_data) else None
         parts = [COMMIT] + ([folder_key] if folder_key else []) + list(extra_partitions or [])
         out = df.withColumn(COMMIT, F.lit(cid).cast("bigint"))
+        if len(parts) == 1:
+            # Written as one folder, even an empty result gets a file with its
+            # schema and replaces the snapshot before it.
+            rows = df.sortWithinPartitions(*sort_within) if sort_within else df
+            rows.write.mode("append").parquet(f"{self.path(table)}/{COMMIT}={cid}")
+            return cid
         if len(parts) > 1 and not sort_within:
             out = _cluster_for_write(out, parts[1:])
         if sort_within:

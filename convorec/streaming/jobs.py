@@ -151,7 +151,8 @@ def stream_dedup(spark: SparkSession, source_dir: str, max_files_per_trigger: in
         if earliest is not None:
             horizon = F.lit(earliest) - F.make_interval(secs=F.lit(DEDUP_WINDOW_SECONDS))
             state = store.read("stream_dedup_state", key="batch_id", empty_schema=DEDUP_STATE_SCHEMA).filter(
-                (F.col("day") >= F.to_date(horizon)) & (F.col("last_received") >= horizon)
+                # A retried batch must not meet the state that its first attempt wrote.
+                (F.col("batch_id") < batch_id) & (F.col("day") >= F.to_date(horizon)) & (F.col("last_received") >= horizon)
             )
             ids = keyed.select("message_id").distinct()
             state = state.join(ids, "message_id", "left_semi").groupBy("message_id").agg(
@@ -253,7 +254,7 @@ def stream_sessions(spark: SparkSession, source_dir: str, max_files_per_trigger:
 
     def write(df: DataFrame, batch_id: int):
         new = session_pieces(df)
-        old = current_sessions(store)
+        old = current_sessions(store, before=batch_id)
         touched = new.select("user_id").distinct()
         prior = old.join(touched, "user_id", "left_semi")
         merged = merge_sessions(prior.unionByName(new))
@@ -268,9 +269,15 @@ def stream_sessions(spark: SparkSession, source_dir: str, max_files_per_trigger:
     )
 
 
-def current_sessions(store: TableStore) -> DataFrame:
-    """Sessions of every user from the batch that last rewrote that user."""
+def current_sessions(store: TableStore, before: int | None = None) -> DataFrame:
+    """Sessions of every user from the batch that last rewrote that user.
+
+    With `before`, only batches with a smaller id count, so that a retried batch
+    does not merge its events onto its own earlier output.
+    """
     log = store.read("stream_sessions", key="batch_id", empty_schema=SESSION_LOG_SCHEMA)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     last = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
     return log.join(last, ["user_id", "batch_id"], "left_semi").drop("batch_id")
 
@@ -278,26 +285,29 @@ def current_sessions(store: TableStore) -> DataFrame:
 # -- invalidation ------------------------------------------------------------
 
 def stream_invalidate_results(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drop stored results whose user sent an accepted message while they were live."""
+    """Drop stored results whose user sent an accepted message while they were live.
+
+    The stream keeps the accepted arrival times of every user. Each call checks the
+    stored results with all of them, those consumed by earlier calls included.
+    """
     store = TableStore.for_source(spark, source_dir)
     stored = state.materialize_recommendations(tables.response_log(spark, source_dir))
     cid = store.write(stored, "stream_stored_results")
     snapshot = store.read("stream_stored_results")
-    keys = snapshot.select("user_id", "top_k", "stored_at", "expires_at")
     accepted = _accepted_clean(distinct_stream(inbound_stream(spark, source_dir, max_files_per_trigger)))
     arrivals = accepted.select("user_id", "received_at")
 
     def write(df: DataFrame, batch_id: int):
-        hit = df.join(keys, "user_id", "inner").filter(
-            (F.col("received_at") >= F.col("stored_at")) & (F.col("received_at") < F.col("expires_at"))
-        ).select("user_id", "top_k").distinct()
-        store.write(hit.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "stream_invalidations",
+        store.write(df.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")), "stream_user_arrivals",
                     key="batch_id")
 
     _run(arrivals.writeStream.foreachBatch(write), store.stream_checkpoint("invalidate"))
-    gone = store.read("stream_invalidations", key="batch_id",
-                      empty_schema="user_id string, top_k int, batch_id bigint").select("user_id", "top_k")
-    kept = snapshot.join(gone.distinct(), ["user_id", "top_k"], "left_anti")
+    seen = store.read("stream_user_arrivals", key="batch_id",
+                      empty_schema="user_id string, received_at timestamp, batch_id bigint").alias("a")
+    live = ((F.col("s.user_id") == F.col("a.user_id")) & (F.col("a.received_at") >= F.col("s.stored_at"))
+            & (F.col("a.received_at") < F.col("s.expires_at")))
+    kept = snapshot.alias("s").join(seen, live, "left_anti")
+    gone = snapshot.alias("s").join(seen, live, "left_semi").select("user_id").distinct()
     as_of = tables.inbound_messages(spark, source_dir).agg(F.max("received_at")).scalar()
     sessions = state.latest_sessions(tables.session_writes(spark, source_dir), as_of)
     store.write(state.drop_users(sessions, gone), "stream_sessions_after_invalidation", commit_id=cid + 1)

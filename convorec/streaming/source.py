@@ -6,12 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convorec.sources.tables import INBOUND_MESSAGES, INBOUND_SCHEMA, table_path
 
-# How far received_at may run behind the newest seen arrival and still be
-# checked against earlier copies. Arrivals come in seq order and received_at
-# rises with seq, so only identical copies ever fall behind.
-COPY_DELAY = "1 hour"
-
-
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     files = spark.read.parquet(path).inputFiles()
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
@@ -31,8 +25,7 @@ def inbound_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 def distinct_stream(arrivals: DataFrame) -> DataFrame:
     """Drop identical copies of a seq, also across micro-batches.
 
-    received_at is part of the key, so the watermark can evict state of old
-    arrivals; a copy arriving after that is older than the watermark and is
-    dropped as well, which is what a copy should be.
+    Files may land in any order, so there is no watermark: an arrival counts
+    however late its file comes. The state holds one key per seq.
     """
-    return arrivals.withWatermark("received_at", COPY_DELAY).dropDuplicates(["seq", "received_at"])
+    return arrivals.dropDuplicates(["seq"])

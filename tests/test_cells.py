@@ -62,30 +62,3 @@ def test_recall_reported_with_parameters(spark, folder):
     assert row["nlist"] == 128 and row["nprobe"] == 16 and row["k"] == 15
     assert 0.0 < row["recall_at_k"] <= 1.0
     assert row["queries"] > 0
-
-
-def test_pruned_search_is_exact(spark, folder):
-    inp = Inputs(spark, folder)
-    centroids = cells.train_cells(inp.vector_store, nlist=32)
-    assigned = cells.assign_cells(inp.vector_store, centroids).select("seq", "user_id", "embedding", "cell")
-    q = vectors.latest_message_vectors(inp.vector_store).select(F.col("user_id").alias("qid"), "embedding")
-    pruned = cells.pruned_exact_top_k(q, assigned, centroids, 15, nprobe=2).toPandas()
-    exact = exact_top_k(q, inp.vector_store, 15).toPandas()
-    m = exact.merge(pruned, on=["qid", "hit_rank"], suffixes=("_e", "_p"))
-    assert len(m) == len(exact) == len(pruned)
-    assert (abs(m["similarity_e"] - m["similarity_p"]) <= 1e-12).all()
-    assert (m["hit_seq_e"] == m["hit_seq_p"]).mean() > 0.999
-
-
-def test_large_inputs_take_the_pruned_path(spark, folder, monkeypatch):
-    from convorec.operators import search as search_ops
-
-    monkeypatch.setattr(search_ops, "PAIR_BUDGET", 1)
-    inp = Inputs(spark, folder)
-    q = vectors.latest_message_vectors(inp.vector_store).select(F.col("user_id").alias("qid"), "embedding")
-    pruned = search_ops.exact_top_k(q, inp.vector_store, 15).toPandas()
-    monkeypatch.setattr(search_ops, "PAIR_BUDGET", 10**18)
-    blocked = search_ops.exact_top_k(q, inp.vector_store, 15).toPandas()
-    m = blocked.merge(pruned, on=["qid", "hit_rank"], suffixes=("_b", "_p"))
-    assert len(m) == len(blocked) == len(pruned)
-    assert (abs(m["similarity_b"] - m["similarity_p"]) <= 1e-12).all()
