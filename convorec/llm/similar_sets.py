@@ -189,7 +189,8 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
     own = Window.partitionBy("id")
     entries = written(
         lists.where(F.col("n") >= _least_overlap(boundary, percent))
-        .withColumn("alone", F.col("length") - F.count("*").over(own))
+        # Rarer shingles of the set that nobody else lists: a set with this shingle lacks them.
+        .withColumn("alone", F.col("place") + 1 - F.row_number().over(own.orderBy("place")))
         .withColumn("before", F.lag("shingle").over(own.orderBy("place")))
         .join(classes.select("id", *PARITY), "id").drop("length", "place", "sets"))
     fields = ["id", "n", "alone", *PARITY]
