@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from convorec.sources.store import shared_folder
 
-_MADE: list[tuple[SparkSession, str]] = []
+_MADE: list[tuple[SparkSession, str, DataFrame]] = []
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -25,18 +25,31 @@ def written(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = f"{shared_folder(spark)}/text-steps/{uuid.uuid4().hex}"
-    _MADE.append((spark, folder))
     spark._jvm.System.gc()  # lets Spark delete the shuffle files of finished steps
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _MADE.append((spark, folder, table))
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables made by `written` that no later step reads."""
+    ended = [m for m in _MADE if any(m[2] is t for t in tables)]
+    _MADE[:] = [m for m in _MADE if not any(m[2] is t for t in tables)]
+    for spark, folder, _ in ended:
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @atexit.register
 def _remove_made() -> None:
-    for spark, folder in _MADE:
+    for spark, folder, _ in _MADE:
         try:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(spark, folder)
         except Exception:  # the session has ended before the program
             return
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convorec.llm.shared import components, hash_bitmap, in_bitmap, map_batches, written
+from convorec.llm.shared import components, hash_bitmap, in_bitmap, map_batches, release, written
 from convorec.llm.textblocks import blocks, mix, shingles, words
 
 # A shingle is common if this many texts among about COUNTED neighbouring shingles have it.
@@ -143,12 +143,14 @@ def _verified(docs: DataFrame, kind: str, pairs: DataFrame, shingle_words: int,
         yield {"id": batch.column(0), "own": pa.array(found, pa.list_(pa.int64()))}
 
     sets = map_batches(docs.withColumn("key", F.xxhash64("id")), read, f"id {kind}, own array<bigint>")
-    # The bitmap lets a few others through; ids that occur twice have equal claims to be the one.
-    sets = written(sets.dropDuplicates(["id"]))
+    # The bitmap lets a few others through, which the joins leave out.
+    sets = written(sets)
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b"))
     common = F.size(F.array_intersect("own_a", "own_b"))
-    return both.where(100 * common >= percent * (F.size("own_a") + F.size("own_b") - common)).select("a", "b")
+    similar = written(both.where(100 * common >= percent * (F.size("own_a") + F.size("own_b") - common)).select("a", "b"))
+    release(pairs, sets)
+    return similar
 
 
 def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 3, percent: int = 90) -> DataFrame:
@@ -184,7 +186,11 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
     made = {n: count * sum(comb(n, k) for k in range(n - _least_overlap(n, percent) + 1)) for n, count in amount.items()}
     cost = lambda size: sum(c for n, c in made.items() if n < size) + sum(c for n, c in scanned.items() if n >= size)
     boundary = min(range(SMALLEST_LISTED + 1), key=cost)
-    links = _subset_links(several.where(F.col("n") < boundary), kind, percent)
+    links = written(_subset_links(several.where(F.col("n") < boundary), kind, percent))
+    # From here on the listed shingles are not needed, which are most of both tables.
+    heavy = described, classes
+    described, classes = written(described.select("id", "n", "total")), written(classes.drop("listed"))
+    release(*heavy)
 
     own = Window.partitionBy("id")
     entries = written(
