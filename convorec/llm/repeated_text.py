@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convorec.llm.shared import hash_bitmap, in_bitmap, map_batches, written
+from convorec.llm.shared import free_shuffles, hash_bitmap, in_bitmap, map_batches, release, written
 from convorec.llm.textblocks import Block, RollingHash, blocks, mix
 
 # Short anchors make fewer phrases; long ones are less often shared by chance.
@@ -86,20 +86,21 @@ class Phrases:
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """Anchors that more than one text has."""
+    """Anchors that more than one text has, as 32-bit hashes: enough for the bitmap made of them."""
 
     def count(batches):
         held, size = [], 0
 
         def counted():
             value, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], ["anchor", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(value.view(np.int32)), pa.array(n)], ["anchor", "n"])
 
         for batch in batches:
             for block in blocks(batch.column(0)):
                 found = Phrases(block, length)
                 bounds = np.searchsorted(found.text, np.arange(len(block) + 1))
-                own = [np.unique(found.anchor[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a]
+                anchor = found.anchor.astype(np.uint32)
+                own = [np.unique(anchor[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a]
                 held += own
                 size += sum(map(len, own))
                 if size >= COUNTED:
@@ -108,7 +109,7 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
         if held:
             yield counted()
 
-    return texts.mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    return texts.mapInArrow(count, "anchor int, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
 
 
 def _phrases(docs: DataFrame, kind: str, anchors: np.ndarray, length: int) -> DataFrame:
@@ -129,16 +130,18 @@ def _phrases(docs: DataFrame, kind: str, anchors: np.ndarray, length: int) -> Da
     return map_batches(docs, list_phrases, f"id {kind}, key int, left int, right int, phrase bigint, start int, end int")
 
 
-def _strings(docs: DataFrame, kind: str, left: np.ndarray, right: np.ndarray, length: int) -> DataFrame:
-    """The strings left and right of the middle of the phrases whose name and document are wanted there."""
-    shared = docs.sparkSession.sparkContext.broadcast((left, right))
+def _strings(docs: DataFrame, kind: str, first: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> DataFrame:
+    """Strings left and right of the middle of the phrases in `first` whose bytes on that side are in `left` or `right`."""
+    shared = docs.sparkSession.sparkContext.broadcast((first, left, right))
 
     def list_strings(batch: pa.RecordBatch):
         keys = batch.column(1).to_numpy().astype(np.int64).view(np.uint64)
         for block in blocks(batch.column(2)):
             found = Phrases(block, length)
-            names = found.names() ^ keys[block.first + found.text]
-            left, right = (in_bitmap(bits, names) for bits in shared.value)
+            names = found.names()
+            wanted = in_bitmap(shared.value[0], names ^ keys[block.first + found.text])
+            left, right = (wanted & in_bitmap(bits, side.astype(np.int64).view(np.uint64))
+                           for bits, side in zip(shared.value[1:], found.sides(names), strict=True))
             first = np.where(left, found.first, np.maximum(found.first, found.middle))
             last = np.where(right, found.last, np.minimum(found.last, found.middle))
             size = np.where(left | right, np.maximum(last - first + 1, 0), 0)
@@ -172,14 +175,17 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     phrases = written(phrases.select("id", "key", "start", "end", repeated.alias("repeated"), *[F.when(~repeated, F.col(c)).alias(c) for c in ("left", "right", "phrase")]))
 
     # Phrases that differ may still share strings if the bytes on one side of their anchors agree.
-    single = phrases.where("NOT repeated").select("left", "right", "phrase", "key").distinct()
-    name = F.col("phrase").bitwiseXOR(F.col("key").cast("bigint")).alias("name")
-    partly = lambda side: hash_bitmap(
-        single.select(name, F.count("*").over(Window.partitionBy(side)).alias("n")).where("n > 1"), "name", 27)
-    strings = _strings(known, kind, partly("left"), partly("right"), length).withColumn("first", first("id", "string")).where("first < id")
+    single = phrases.where("NOT repeated")
+    names = hash_bitmap(single.select(F.col("phrase").bitwiseXOR(F.col("key").cast("bigint")).alias("name")), "name")
+    several = lambda side: hash_bitmap(
+        single.groupBy(side).agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most"), side)
+    strings = _strings(known, kind, names, several("left"), several("right"), length)
+    strings = strings.withColumn("first", first("id", "string")).where("first < id")
     spans = phrases.where("repeated").select("id", "key", "start", "end").unionByName(
         strings.select("id", "key", "start", (F.col("start") + length).alias("end")))
-    spans = spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = written(spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    release(phrases)
+    free_shuffles(docs.sparkSession)
 
     def cut(batch: pa.RecordBatch):
         removed, kept, sizes = [], [], []

@@ -25,13 +25,18 @@ def written(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = f"{shared_folder(spark)}/text-steps/{uuid.uuid4().hex}"
-    spark._jvm.System.gc()  # lets Spark delete the shuffle files of finished steps
+    free_shuffles(spark)
     df.write.parquet(folder)
     table = spark.read.schema(df.schema).parquet(folder)
     _MADE.append((spark, folder, table))
     return table
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once their plans are collected."""
+    spark._jvm.System.gc()
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables made by `written` that no later step reads."""
     ended = [m for m in _MADE if any(m[2] is t for t in tables)]
@@ -78,7 +83,7 @@ def _as(values, kind: pa.DataType) -> pa.Array:
 
 
 def hash_bitmap(hashes: DataFrame, column: str, log_bits: int = 26) -> np.ndarray:
-    """A fixed-size set of 64-bit hashes that may also answer yes for a few others.
+    """A fixed-size set of hashes (int or bigint) that may also answer yes for a few others.
 
     Its size does not depend on the data: 2**`log_bits` bits. Operators use it to
     leave out work early and stay exact whatever it answers.
@@ -91,6 +96,7 @@ def hash_bitmap(hashes: DataFrame, column: str, log_bits: int = 26) -> np.ndarra
         )
         .groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
     )
+    free_shuffles(hashes.sparkSession)
     bits = np.zeros(size, dtype=np.uint64)
     bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bits
