@@ -27,9 +27,9 @@ EDGE_SCHEMA = (
 )
 
 
-def pair_stats(interactions: DataFrame) -> DataFrame:
-    """All per-pair aggregates over cleaned interactions (one row per seq)."""
-    return interactions.groupBy(*PAIR).agg(
+def pair_stats(interactions: DataFrame, *also_by: str) -> DataFrame:
+    """All per-pair aggregates over cleaned interactions (one row per seq), split by further columns if named."""
+    return interactions.groupBy(*also_by, *PAIR).agg(
         F.count("*").alias("interaction_count"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),

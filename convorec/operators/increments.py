@@ -54,3 +54,18 @@ def uncovered(batch: DataFrame, stored: DataFrame) -> DataFrame:
     covered = stored.select(*PAIR, F.col("last_seq").alias("_covered_to"))
     j = batch.join(covered, PAIR, "left")
     return j.filter(F.col("_covered_to").isNull() | (F.col("seq") > F.col("_covered_to"))).drop("_covered_to")
+
+
+def add_up_pair_stats(parts: DataFrame) -> DataFrame:
+    """One pair_stats row per pair from the rows of separate batches, in whatever order they came."""
+    return parts.groupBy(*PAIR).agg(
+        F.sum("interaction_count").alias("interaction_count"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.max_by("last_seen_text", "last_seq").alias("last_seen_text"),
+        F.min_by("channel", "first_seq").alias("channel"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_received").alias("last_received"),
+        F.max_by("last_arrival_received", "last_seq").alias("last_arrival_received"),
+        F.min_by("lineage_id", "first_seq").alias("lineage_id"),
+    )

@@ -88,22 +88,23 @@ SUMMARY_CUT = "2026-04-01T00:00:00Z"
 
 
 def merge_summary_increment(spark: SparkSession, source_dir: str, cut: str = SUMMARY_CUT) -> DataFrame:
-    """Fold the arrivals after `cut` into the summary stored before it.
+    """Fold the arrivals from `cut` on into the stored summary and edges.
 
-    The stored state and the delta are each aggregated, then merged per pair;
-    the merge is published as one commit of the summary and edges together.
+    Summary and edges are two views of one table of pair totals, so each commit
+    publishes both. The first call stores the totals of the arrivals before `cut`.
+    Arrivals that the stored totals cover add nothing, so a retry is safe; `cut` must
+    not lie after the last merged arrival.
     """
     from convorec.operators.increments import merge_pair_states, uncovered
 
     inp = Inputs(spark, source_dir)
-    inter = inp.interactions
-    cut_ts = F.lit(cut).cast("timestamp")
-    old = eng.pair_stats(inter.filter(F.col("received_at") < cut_ts))
-    delta = eng.pair_stats(uncovered(inter.filter(F.col("received_at") >= cut_ts), old))
-    merged = merge_pair_states(old, delta)
-    cid = inp.store.write(eng.summary_from_stats(merged), "merged_summary")
-    inp.store.write(eng.edges_from_stats(merged), "merged_edges", commit_id=cid)
-    return inp.store.read("merged_summary").select(*eng.SUMMARY_COLUMNS)
+    received, cut_ts = F.col("received_at"), F.lit(cut).cast("timestamp")
+    if not inp.store.exists("merged_pairs"):
+        inp.store.write(eng.pair_stats(inp.interactions.filter(received < cut_ts)), "merged_pairs")
+    stored = inp.store.read("merged_pairs")
+    delta = eng.pair_stats(uncovered(inp.interactions.filter(received >= cut_ts), stored))
+    inp.store.write(merge_pair_states(stored, delta), "merged_pairs")
+    return eng.summary_from_stats(inp.store.read("merged_pairs"))
 
 
 def partitioned_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,18 +131,25 @@ RETENTION_AS_OF = "2026-07-01T00:00:00Z"
 
 
 def retention_split(spark: SparkSession, source_dir: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
-    """Tier accepted arrivals into hot and archive, and write both tiers of messages and edges."""
+    """Move old messages and edges from the hot tables to the archive; return the tier of each message.
+
+    Messages are archived after 90 days, edges after 12 months. The archive is written
+    first, so a stop in between leaves rows in both places but loses none.
+    """
     inp = Inputs(spark, source_dir)
     as_of_ts = F.lit(as_of).cast("timestamp")
     msg_cut = as_of_ts - F.expr("INTERVAL 90 DAYS")
     tiered = inp.interactions.withColumn(
         "tier", F.when(F.col("received_at") < msg_cut, "archive").otherwise("hot")
     )
-    cid = inp.store.write(tiered, "interactions_tiered", extra_partitions=["tier"])
     edge_cut = F.timestamp_add("MONTH", F.lit(-12), as_of_ts)
     edge_time = F.coalesce(F.col("last_seen"), F.col("first_seen"))
     edges = inp.edges.withColumn("tier", F.when(edge_time < edge_cut, "archive").otherwise("hot"))
-    inp.store.write(edges, "edges_tiered", extra_partitions=["tier"], commit_id=cid)
+    tier = lambda rows, name: rows.filter(F.col("tier") == name).drop("tier")
+    cid = inp.store.write(tier(tiered, "archive"), "interactions_archive")
+    inp.store.write(tier(edges, "archive"), "edges_archive", commit_id=cid)
+    inp.store.write(tier(tiered, "hot"), "interactions", key="run_id", commit_id=cid, replaces_all=True)
+    inp.store.write(tier(edges, "hot"), "edges", commit_id=cid)
     return tiered.select("seq", "run_id", "tier")
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convorec.operators import embed, engagement, graph, increments, interactions, payloads, validate, vectors
+from convorec.operators import embed, engagement, graph, increments, interactions, payloads, state, validate, vectors
 from convorec.plans.common import Inputs
 from convorec.sources import tables
+from convorec.sources.store import TableStore
 
 DEAD_LETTER_COLUMNS = ("seq", "run_id", "payload", "error")
 LEDGER_COLUMNS = ("run_id", "records_in", "records_ok", "records_dlq", "status")
+LEDGER_SCHEMA = "run_id string, records_in bigint, records_ok bigint, records_dlq bigint, status string"
 
 
 def validate_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,25 +83,25 @@ def embed_profile_queries(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest landing files end to end; one ledger row per file (run).
 
-    Files already in the ledger are skipped, so a rerun writes nothing. The
-    batch is validated once and checkpointed, then every table is written
-    from it: dead letters, interactions, vectors (encoded text, anomalies left
-    out), graph edges, the merged summary and the ledger, which is written
-    last and is what marks a file as committed.
+    Finished files are skipped, so a rerun writes nothing. New files are first
+    entered in the ledger as running, and stay so if the ingest stops. The batch is
+    validated once and checkpointed, then every table is written from it: dead
+    letters, interactions, vectors (encoded text, anomalies left out), pair totals and
+    intents. All are kept per file, so files may come in any order and a repeated
+    ingest replaces what a stopped one left. The ledger is written last. Results
+    stored for the senders are dropped, as they are out of date.
     """
     inp = Inputs(spark, source_dir)
     store = inp.store
-    ledger_schema = "run_id string, records_in bigint, records_ok bigint, records_dlq bigint, status string"
-    done = store.read("file_ledger", key="run_id", key_in_data=True, empty_schema=ledger_schema).select("run_id")
-    raw = tables.raw_payloads(spark, source_dir).join(
-        done.withColumnRenamed("run_id", "file_name"), "file_name", "left_anti"
-    )
+    done = file_ledger(store).filter("status <> 'running'").select(F.col("run_id").alias("file_name"))
+    raw = tables.raw_payloads(spark, source_dir).join(done, "file_name", "left_anti")
+    started = raw.select(F.col("file_name").alias("run_id")).distinct().select(
+        "run_id", *[F.lit(None).cast("bigint").alias(c) for c in LEDGER_COLUMNS[1:4]], F.lit("running").alias("status"))
+    if started.isEmpty():
+        return file_ledger(store)
+    store.write(started, "file_ledger", key="run_id", key_in_data=True)
     checked = payloads.validate_payloads(payloads.parse_payloads(raw)).withColumn("run_id", F.col("file_name"))
     batch = checked.checkpoint(eager=True)
-    if batch.isEmpty():
-        return store.read("file_ledger", key="run_id", key_in_data=True,
-                          empty_schema=ledger_schema).select(*LEDGER_COLUMNS)
-
     rejected = batch.filter(~F.col("accepted")).select(
         F.col("payload_id").alias("seq"), "run_id", "payload", "error"
     )
@@ -120,14 +122,11 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write(vectors.require_dimension(usable), "file_message_vectors", key="run_id", key_in_data=True,
                 commit_id=cid)
 
-    old = store.read("file_pair_stats", empty_schema=_pair_stats_schema(spark))
-    delta = engagement.pair_stats(increments.uncovered(inter, old))
-    merged = increments.merge_pair_states(old, delta)
-    store.write(merged, "file_pair_stats", commit_id=cid)
-    prev_t = store.read("file_targets", empty_schema="campaign_id string, intent string")
-    prev_e = store.read("file_expressed", empty_schema="user_id string, intent string")
-    store.write(prev_t.unionByName(graph.targets_edges(inter)).distinct(), "file_targets", commit_id=cid)
-    store.write(prev_e.unionByName(graph.expressed_edges(inter)).distinct(), "file_expressed", commit_id=cid)
+    store.write(engagement.pair_stats(inter, "run_id"), "file_pair_stats", key="run_id", key_in_data=True, commit_id=cid)
+    intents = inter.select("run_id", "user_id", "campaign_id", "intent").distinct()
+    store.write(intents, "file_intents", key="run_id", key_in_data=True, commit_id=cid)
+    if store.exists("stored_results"):
+        store.write(state.drop_users(store.read("stored_results"), inter.select("user_id")), "stored_results", commit_id=cid)
 
     counts = batch.groupBy("run_id").agg(
         F.count("*").alias("records_in"), F.count_if(F.col("accepted")).alias("records_ok")
@@ -136,12 +135,27 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(F.col("records_in") == F.col("records_ok"), "success").otherwise("partial").alias("status"),
     )
     store.write(counts, "file_ledger", key="run_id", key_in_data=True, commit_id=cid)
-    return store.read("file_ledger", key="run_id", key_in_data=True).select(*LEDGER_COLUMNS)
+    return file_ledger(store)
 
 
-def _pair_stats_schema(spark: SparkSession):
-    return (
-        "user_id string, campaign_id string, interaction_count bigint, first_seq bigint, last_seq bigint, "
-        "last_seen_text string, channel string, first_seen timestamp, last_received timestamp, "
-        "last_arrival_received timestamp, lineage_id string"
-    )
+def file_ledger(store: TableStore) -> DataFrame:
+    """One row per landing file; files whose ingest has not finished are running."""
+    return store.read("file_ledger", key="run_id", key_in_data=True, empty_schema=LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
+
+
+def _of_finished_files(store: TableStore, table: str) -> DataFrame:
+    finished = file_ledger(store).filter("status <> 'running'").select("run_id")
+    return store.read(table, key="run_id", key_in_data=True).join(finished, "run_id", "left_semi")
+
+
+def file_summary(store: TableStore) -> DataFrame:
+    """Interaction summary of all finished landing files."""
+    return engagement.summary_from_stats(increments.add_up_pair_stats(_of_finished_files(store, "file_pair_stats")))
+
+
+def file_edges(store: TableStore) -> dict[str, DataFrame]:
+    """Edges of the graph of all finished landing files, by kind."""
+    intents = _of_finished_files(store, "file_intents")
+    pairs = increments.add_up_pair_stats(_of_finished_files(store, "file_pair_stats"))
+    return {"engaged_with": engagement.edges_from_stats(pairs), "targets": graph.targets_edges(intents),
+            "expressed": graph.expressed_edges(intents)}

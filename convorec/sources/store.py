@@ -6,7 +6,8 @@ current rows from the commit listing:
 
 * snapshot tables: the rows of the greatest commit;
 * keyed tables (for example interactions keyed by run_id): per key value,
-  the rows of the greatest commit that holds that key.
+  the rows of the greatest commit that holds that key. A commit that replaces the
+  whole table says so with a marker folder, and hides all commits before it.
 
 A rerun of a run therefore replaces that run's rows without duplicating them,
 a failed write never becomes visible (Spark only publishes a commit folder's
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT = "commit"
+# Folder in a commit of a keyed table that replaces all rows; Spark ignores its name.
+REPLACES_ALL = "_replaces_all"
 # Version of the table and stream-checkpoint layout. Raising it starts new
 # tables and checkpoints instead of resuming ones written in an older layout.
 LAYOUT_VERSION = 3
@@ -114,13 +117,14 @@ class TableStore:
     # -- writing -----------------------------------------------------------
     def write(self, df: DataFrame, table: str, key: str | None = None, sort_within: list[str] | None = None,
               extra_partitions: list[str] | None = None, commit_id: int | None = None,
-              key_in_data: bool = False) -> int:
+              key_in_data: bool = False, replaces_all: bool = False) -> int:
         """Append df as one new commit; returns the commit id.
 
         With `key`, the commit replaces only the key values it holds. The key
         is a partition folder, unless `key_in_data` keeps it as a plain column:
         for keys with many small values (one per landing file), where a folder
-        per value would mean many tiny files.
+        per value would mean many tiny files. With `replaces_all`, a commit keyed by
+        folders also removes the key values that it does not hold.
         """
         cid = commit_id if commit_id is not None else next_commit_id()
         _WRITTEN_SCHEMAS[self.path(table)] = df.schema
@@ -138,6 +142,9 @@ class TableStore:
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("append").partitionBy(*parts).parquet(self.path(table))
+        if replaces_all:
+            marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{COMMIT}={cid}/{REPLACES_ALL}")
+            marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(marker)
         return cid
 
     # -- reading -----------------------------------------------------------
@@ -186,7 +193,10 @@ class TableStore:
             return [f"{root}/{COMMIT}={ids[-1]}"]
         latest: dict[str, int] = {}
         for cid in ids:
-            for name in self._fs_list(f"{root}/{COMMIT}={cid}") or []:
+            names = self._fs_list(f"{root}/{COMMIT}={cid}") or []
+            if REPLACES_ALL in names:
+                latest.clear()
+            for name in names:
                 if name.startswith(f"{key}="):
                     latest[name] = cid
         return [f"{root}/{COMMIT}={cid}/{name}" for name, cid in sorted(latest.items())]
@@ -212,16 +222,17 @@ class TableStore:
         paths = self._current_paths(table, key)
         if paths:
             return self._reader(table, schema).parquet(*paths).drop(COMMIT)
+        known = schema or empty_schema or _WRITTEN_SCHEMAS.get(self.path(table))
+        if paths is not None and known is not None:
+            return self.spark.createDataFrame([], known)
         df = self._raw(table, schema)
         group = [key] if key else []
-        # The (key, commit) listing has one row per partition folder, so it is
-        # bounded by the number of commits and broadcasting it is safe.
         current = df.select(*group, COMMIT).distinct()
         if key:
             current = current.groupBy(key).agg(F.max(COMMIT).alias(COMMIT))
         else:
             current = current.agg(F.max(COMMIT).alias(COMMIT))
-        rows = df.join(F.broadcast(current), group + [COMMIT], "left_semi")
+        rows = df.join(current, group + [COMMIT], "left_semi")
         return rows.drop(COMMIT)
 
     def commits(self, table: str) -> list[int]:
