@@ -24,6 +24,8 @@ from convorec.llm.shared import components, map_batches, written
 SHARD_VECTORS = 256
 MAX_CENTRES = 1 << 16
 QUERIES_AT_ONCE = 512
+SEARCHES_AT_ONCE = 128
+PAIRS_AT_ONCE = 1 << 16
 
 
 def _matrix(column) -> np.ndarray:
@@ -56,39 +58,52 @@ def robust_prune(vectors: np.ndarray, degree: int, slack: float, candidates: int
     return out
 
 
-def range_search(vectors: np.ndarray, neighbours: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Dot products of the vectors at `left` and `right`, pair by pair, in slices of bounded size."""
+    cuts = range(0, len(left), PAIRS_AT_ONCE)
+    return np.concatenate([np.zeros(0, dtype=vectors.dtype), *(
+        np.einsum("ij,ij->i", vectors[left[k : k + PAIRS_AT_ONCE]], vectors[right[k : k + PAIRS_AT_ONCE]]) for k in cuts)])
+
+
+def range_search(vectors: np.ndarray, bounds: np.ndarray, neighbours: np.ndarray, threshold: float,
+                 beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, found) of vectors with a cosine of at least `threshold`.
 
-    `neighbours` holds adjacency lists, filled up with len(vectors). Each query expands
-    its best `beam` vectors and then all that are still within range.
+    The neighbours of vector i are `neighbours[bounds[i]:bounds[i + 1]]`. Each query
+    expands its best vector `beam` times, and then all vectors within range until no
+    new one turns up.
     """
     m = len(vectors)
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
-    single = np.vstack([vectors, np.zeros(vectors.shape[1])]).astype(np.float32)
+    single = vectors.astype(np.float32)
     queries, found = [], []
-    for at in range(0, m, QUERIES_AT_ONCE):
-        own = np.arange(at, min(at + QUERIES_AT_ONCE, m))
-        # Similarity of every vector seen so far; `open` keeps those not yet expanded.
-        seen = np.full((len(own), m + 1), -np.inf, dtype=np.float32)
-        seen[:, m] = -2
-        seen[:, medoid] = single[own] @ single[medoid]
-        open_ = np.full_like(seen, -np.inf)
-        open_[:, medoid] = seen[:, medoid]
-        active, steps = np.arange(len(own)), 0
-        while len(active):
-            best = open_[active].argmax(axis=1)
-            value = open_[active, best]
-            go = np.isfinite(value) & ((steps < beam) | (value >= threshold - 0.02))
-            active, best, steps = active[go], best[go], steps + 1
-            open_[active, best] = -np.inf
-            next_ = neighbours[best]
-            near = np.einsum("qd,qkd->qk", single[own[active]], single[next_])
-            new = ~np.isfinite(seen[active[:, None], next_])
-            row, column = np.nonzero(new)
-            seen[active[row], next_[row, column]] = near[row, column]
-            open_[active[row], next_[row, column]] = near[row, column]
-        row, column = np.nonzero(seen[:, :m] >= threshold - 1e-4)
-        exact = np.einsum("ij,ij->i", vectors[own[row]], vectors[column]) >= threshold
+    for at in range(0, m, SEARCHES_AT_ONCE):
+        own = np.arange(at, min(at + SEARCHES_AT_ONCE, m))
+        # Similarity of every vector seen so far; `open_` keeps those not yet expanded.
+        seen = np.full(len(own) * m, -np.inf, dtype=np.float32)
+        seen[medoid::m] = single[own] @ single[medoid]
+        open_, turn = seen.copy(), np.zeros(len(seen), dtype=np.int32)
+        for step in range(beam + m):
+            if step < beam:
+                place = np.arange(len(own)) * m + open_.reshape(-1, m).argmax(axis=1)
+                place = place[np.isfinite(open_[place])]
+            else:
+                place = np.flatnonzero(open_ >= threshold - 0.02)
+                if not len(place):
+                    break
+            open_[place] = -np.inf
+            row, node = np.divmod(place, m)
+            size = bounds[node + 1] - bounds[node]
+            edge = np.repeat(bounds[node] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            new = np.repeat(row * m, size) + neighbours[edge]
+            new = new[~np.isfinite(seen[new])]
+            # Of a vector reached over several edges at once, keep one.
+            order = np.arange(len(new), dtype=np.int32)
+            turn[new] = order
+            new = new[turn[new] == order]
+            seen[new] = open_[new] = _products(single, own[new // m], new % m)
+        row, column = np.divmod(np.flatnonzero(seen >= threshold - 1e-4), m)
+        exact = _products(vectors, own[row], column) >= threshold
         queries.append(own[row[exact]])
         found.append(column[exact])
     return np.concatenate(queries), np.concatenate(found)
@@ -152,10 +167,8 @@ def _links(classes: DataFrame, kind: str, threshold: float, overlap: int, degree
             own = np.asarray(own if own is not None else [], dtype=ids.dtype)
             place = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
             lists.append(place[ids[place] == own])
-        neighbours = np.full((len(ids), max(map(len, lists), default=0) or 1), len(ids))
-        for i, own in enumerate(lists):
-            neighbours[i, : len(own)] = own
-        query, found = range_search(_matrix(rows["vector"]), neighbours, threshold, beam)
+        bounds = np.concatenate(([0], np.cumsum([len(own) for own in lists])))
+        query, found = range_search(_matrix(rows["vector"]), bounds, np.concatenate(lists), threshold, beam)
         a, b = ids[np.minimum(query, found)], ids[np.maximum(query, found)]
         return pd.DataFrame({"a": a[query != found], "b": b[query != found]}).drop_duplicates()
 
