@@ -5,9 +5,17 @@ cluster shards; every vector joins its `overlap` nearest ones, so neighbours on
 sides of a border meet. Each shard links its vectors to a few neighbours, pruned so
 that no link is kept whose target a kept neighbour is already closer to. The adjacency
 lists of all shards are united. Greedy searches then start from the medoid of a shard
-and, once near the query, expand every vector within range. What they find is checked
-in double precision. `audit_recall` compares the links of a share of the vectors with
-those of an exhaustive search.
+and, once near the query, expand every vector within range.
+
+A group of near vectors can span many more shards than one vector joins. So the search
+goes on from shard to shard: each vector is at home in its nearest shard, and the links
+found so far lead from it to the homes of others. Two homes joined by a lead are compared
+in full, in double precision; vectors found in range there lead on, until no new pair of
+homes turns up. Links are counted per vector within each comparison, so their number may
+grow with the square of a group while the rows written do not.
+
+`audit_recall` compares the links of a share of the vectors with those of an exhaustive
+search.
 """
 
 from __future__ import annotations
@@ -26,6 +34,8 @@ MAX_CENTRES = 1 << 16
 QUERIES_AT_ONCE = 512
 SEARCHES_AT_ONCE = 128
 PAIRS_AT_ONCE = 1 << 16
+# Vectors of one home that are compared at once.
+BLOCK_VECTORS = 512
 
 
 def _matrix(column) -> np.ndarray:
@@ -119,8 +129,23 @@ def _classes(rows: DataFrame, id: str, vector: str) -> tuple[DataFrame, DataFram
     return rows, classes
 
 
-def _links(classes: DataFrame, kind: str, threshold: float, overlap: int, degree: int, slack: float, beam: int) -> DataFrame:
-    """Linked classes (a, b), a < b."""
+def _forest(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a table of links, a row of its connected part (-1: no links)."""
+    rows, columns = np.full(near.shape[0], -1), np.full(near.shape[1], -1)
+    for root in np.flatnonzero(near.any(axis=1)):
+        if rows[root] >= 0:
+            continue
+        rows[root], fresh = root, np.array([root])
+        while len(fresh):
+            reached = np.flatnonzero(near[fresh].any(axis=0) & (columns < 0))
+            columns[reached] = root
+            fresh = np.flatnonzero(near[:, reached].any(axis=1) & (rows < 0))
+            rows[fresh] = root
+    return rows, columns
+
+
+def _shards(classes: DataFrame, kind: str, overlap: int) -> DataFrame:
+    """Every class in its `overlap` nearest shards, with the nearest one as its home."""
     spark = classes.sparkSession
     n = classes.count()
     wanted = min(max(1, n // SHARD_VECTORS), MAX_CENTRES)
@@ -129,9 +154,9 @@ def _links(classes: DataFrame, kind: str, threshold: float, overlap: int, degree
     shared = spark.sparkContext.broadcast(by_size)
 
     def assign(batch: pa.RecordBatch):
-        out = {"first": [], "vector": [], "shard": []}
-        ids = batch.column(0)
-        vectors = batch.column(1).to_pylist()
+        out = {"first": [], "copies": [], "vector": [], "shard": [], "home": []}
+        ids, copies = batch.column(0), batch.column(1)
+        vectors = batch.column(2).to_pylist()
         for size in {len(v) for v in vectors}:
             own = np.array([i for i, v in enumerate(vectors) if len(v) == size])
             centres = shared.value.get(size)
@@ -141,13 +166,22 @@ def _links(classes: DataFrame, kind: str, threshold: float, overlap: int, degree
                 near = _matrix(vectors[i] for i in own) @ centres.T
                 k = min(overlap, near.shape[1])
                 shard = np.argpartition(-near, k - 1, axis=1)[:, :k]
+                # The nearest shard comes first.
+                shard = np.take_along_axis(shard, np.argsort(-np.take_along_axis(near, shard, 1), axis=1), 1)
             row = np.repeat(own, shard.shape[1])
             out["first"] += ids.take(pa.array(row)).to_pylist()
+            out["copies"] += copies.take(pa.array(row)).to_pylist()
             out["vector"] += [vectors[i] for i in row]
             out["shard"] += (shard.ravel() + size * MAX_CENTRES).tolist()
+            out["home"] += (np.repeat(shard[:, 0], shard.shape[1]) + size * MAX_CENTRES).tolist()
         yield out
 
-    shards = written(map_batches(classes.select("first", "vector"), assign, f"first {kind}, vector array<double>, shard bigint"))
+    return written(map_batches(classes.select("first", "copies", "vector"), assign,
+                               f"first {kind}, copies bigint, vector array<double>, shard bigint, home bigint"))
+
+
+def _leads(shards: DataFrame, kind: str, threshold: float, degree: int, slack: float, beam: int) -> DataFrame:
+    """(first, leads): the homes of all vectors that searches within the shards link to a class, its own included."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["first"].to_numpy()
@@ -169,10 +203,81 @@ def _links(classes: DataFrame, kind: str, threshold: float, overlap: int, degree
             lists.append(place[ids[place] == own])
         bounds = np.concatenate(([0], np.cumsum([len(own) for own in lists])))
         query, found = range_search(_matrix(rows["vector"]), bounds, np.concatenate(lists), threshold, beam)
-        a, b = ids[np.minimum(query, found)], ids[np.maximum(query, found)]
-        return pd.DataFrame({"a": a[query != found], "b": b[query != found]}).drop_duplicates()
+        homes, home = np.unique(rows["home"].to_numpy(), return_inverse=True)
+        own = np.arange(len(ids))
+        lead = np.zeros((len(ids), len(homes)), dtype=bool)
+        lead[query, home[found]] = lead[own, home] = True
+        query, found = np.nonzero(lead)
+        return pd.DataFrame({"first": ids[query], "lead": homes[found]})
+
+    found = shards.join(graph, "first", "left").groupBy("shard").applyInPandas(search, f"first {kind}, lead bigint")
+    return found.groupBy("first").agg(F.collect_set("lead").alias("leads"))
+
 
-    return (shards.join(graph, "first", "left").groupBy("shard").applyInPandas(search, f"a {kind}, b {kind}").distinct())
+def _compare(pairs: DataFrame, blocks: DataFrame, kind: str, threshold: float) -> DataFrame:
+    """All links between the vectors of two homes, for each pair (a, b) of homes, a <= b.
+
+    `ids` are the linked classes, `others` how many vectors each is linked to and `roots` a
+    class of its connected part; `from_a` and `from_b` are the homes that what was found
+    leads to.
+    """
+
+    def unit(data: bytes, count: int) -> np.ndarray:
+        return np.frombuffer(data).reshape(count, -1)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for r in rows.to_dict("records"):
+            left, right = np.asarray(r["ids_a"]), np.asarray(r["ids_b"])
+            near = unit(r["vectors_a"], len(left)) @ unit(r["vectors_b"], len(right)).T >= threshold
+            same = r["a"] == r["b"] and r["block_a"] == r["block_b"]
+            if same:
+                np.fill_diagonal(near, False)
+            if not near.any():
+                continue
+            row, column = near.any(axis=1), near.any(axis=0)
+            in_row, in_column = _forest(near)
+            ids, others, roots = left[row], near[row] @ np.asarray(r["copies_b"]), left[in_row[row]]
+            if not same:
+                ids = np.concatenate((ids, right[column]))
+                others = np.concatenate((others, near.T[column] @ np.asarray(r["copies_a"])))
+                roots = np.concatenate((roots, left[in_column[column]]))
+            lead = lambda leads, hit: np.unique(np.concatenate([leads[k] for k in np.flatnonzero(hit)]))
+            out.append((ids, others, roots, r["a"], r["b"], lead(r["leads_b"], column), lead(r["leads_a"], row)))
+        return pd.DataFrame(out, columns=["ids", "others", "roots", "a", "b", "from_a", "from_b"])
+
+    side = lambda name: blocks.select(F.col("home").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in blocks.columns if c != "home"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where("a < b OR block_a <= block_b")
+            .groupBy("a", "b", "block_a", "block_b").applyInPandas(
+                compare, f"ids array<{kind}>, others array<bigint>, roots array<{kind}>, a bigint, b bigint, from_a array<bigint>, from_b array<bigint>"))
+
+
+def _links(classes: DataFrame, kind: str, threshold: float, overlap: int, degree: int, slack: float, beam: int) -> DataFrame:
+    """(id, others, root) of linked classes, in parts: links to count up, and a class of the same group."""
+    shards = _shards(classes, kind, overlap)
+    leads = _leads(shards, kind, threshold, degree, slack, beam)
+
+    def block(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("first")
+        parts = [rows.iloc[at : at + BLOCK_VECTORS] for at in range(0, len(rows), BLOCK_VECTORS)]
+        return pd.DataFrame([(p["home"].iloc[0], k, p["first"].to_numpy(), p["copies"].to_numpy(), _matrix(p["vector"]).tobytes(), p["leads"].tolist())
+                             for k, p in enumerate(parts)], columns=["home", "block", "ids", "copies", "vectors", "leads"])
+
+    blocks = written(shards.where("shard = home").join(leads, "first").groupBy("home").applyInPandas(
+        block, f"home bigint, block int, ids array<{kind}>, copies array<bigint>, vectors binary, leads array<array<bigint>>"))
+    ordered = lambda rows: rows.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = written(ordered(blocks.select(F.col("home").alias("a"), F.explode(F.array_distinct(F.flatten("leads"))).alias("b"))))
+    compared, found = pairs, None
+    while not pairs.isEmpty():
+        now = written(_compare(pairs, blocks, kind, threshold))
+        found = now if found is None else found.unionByName(now)
+        reached = now.select("a", F.explode("from_a").alias("b")).unionByName(now.select(F.col("b").alias("a"), F.explode("from_b").alias("b")))
+        pairs = written(ordered(reached).join(compared, ["a", "b"], "left_anti"))
+        compared = compared.unionByName(pairs)
+    if found is None:
+        return classes.sparkSession.createDataFrame([], f"id {kind}, others bigint, root {kind}")
+    return found.select(F.explode(F.arrays_zip("ids", "others", "roots")).alias("x")).select(
+        F.col("x.ids").alias("id"), F.col("x.others").alias("others"), F.col("x.roots").alias("root"))
 
 
 def near_vectors(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,
@@ -187,11 +292,9 @@ def near_vectors(rows: DataFrame, id: str = "vec_id", vector: str = "embedding",
     """
     kind = rows.schema[id].dataType.simpleString()
     rows, classes = _classes(rows, id, vector)
-    links = written(_links(classes, kind, threshold, overlap, degree, slack, beam))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = classes.select(F.col("first").alias("b"), "copies")
-    others = both.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("others")).withColumnRenamed("a", "first")
-    group = components(links).withColumnRenamed("id", "first")
+    links = _links(classes, kind, threshold, overlap, degree, slack, beam)
+    others = links.groupBy(F.col("id").alias("first")).agg(F.sum("others").alias("others"))
+    group = components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "first")
     known = classes.join(others, "first", "left").join(group, "first", "left")
     linked = rows.join(known, "vector", "left")
     component = F.coalesce("component", "first", "id")
