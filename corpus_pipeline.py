@@ -15,12 +15,20 @@ from convorec.llm.shared import written
 from convorec.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected; those without an id stay.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own per row, since ids may repeat or be missing.
 
-    The ids are written first, so Spark knows their size when it plans the join.
+    They are written, so that every later read finds the same keys.
     """
-    return docs.join(written(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows of `_keyed` whose key is not rejected, without the key.
+
+    The keys are written first, so Spark knows their size when it plans the join.
+    """
+    return rows.join(written(rejected.select("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,22 +39,28 @@ def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
     model = language.train(docs)
     if not model.languages:
         return docs
-    return _without(docs, language.identify(docs, model).where(F.col("lang_pred") == language.UNDETERMINED))
+    rows = _keyed(docs)
+    return _without(rows, language.identify(rows, model, id="row_key").where(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: that with the smallest id, if any has one.
 
     Texts are near copies when they share 80 % of their five-word shingles.
     """
-    groups = similar_sets.near_copies(docs, shingle_words=5, percent=80)
-    return _without(docs, groups.where("doc_id != component_id"))
+    rows = _keyed(docs)
+    groups = similar_sets.near_copies(rows, id="row_key", shingle_words=5, percent=80).select("row_key", "component_id")
+    named = written(groups.join(rows.select("row_key", "doc_id"), "row_key"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = named.groupBy("component_id").agg(F.min(order).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    return _without(rows, named.join(first, "component_id").where("row_key != first.row_key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = contamination.find_contamination(docs, read_table(spark, source_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    rows = _keyed(docs)
+    found = contamination.find_contamination(rows, read_table(spark, source_dir, "benchmark"), id="row_key")
+    return _without(rows, found.where("contaminated"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
