@@ -1,9 +1,9 @@
 """Cosine cells over the vector store and cell-probing nearest-message search.
 
 Cells are trained with Spark ML's KMeans (cosine distance), then refined
-with Lloyd passes over all vectors until no assignment changes, so every
-centroid is the normalised mean of its cell and every vector sits in the
-cell of its most similar centroid. Centroids are nlist x dim floats, a size
+with Lloyd passes over all vectors until no assignment changes or the total
+similarity stops rising, so every centroid is the normalised mean of its cell
+and every vector sits in the cell of its most similar centroid. Centroids are nlist x dim floats, a size
 fixed by the parameters, so they travel to the tasks as a closure constant.
 
 Search probes each query's nprobe most similar cells. Candidates are scored
@@ -26,7 +26,6 @@ from convorec.operators.search import HIT_SCHEMA, block_pair, rank_hits
 NLIST = 128
 NPROBE = 16
 SUB_BLOCK_ROWS = 32768
-MAX_REFINE_PASSES = 50
 
 
 def _matrix(centroids: np.ndarray) -> np.ndarray:
@@ -84,8 +83,9 @@ def probe_column(embedding, centroids: np.ndarray, nprobe: int):
 
 
 def _pass_stats(vecs: DataFrame, current: np.ndarray, previous: np.ndarray | None):
-    """One Lloyd pass: per-cell normalised means under `current`, and how many
-    vectors changed cell between `previous` and `current`."""
+    """One Lloyd pass: per-cell normalised means under `current`, how many vectors
+    changed cell between `previous` and `current`, and the vectors' total similarity
+    to the new means."""
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
@@ -97,13 +97,14 @@ def _pass_stats(vecs: DataFrame, current: np.ndarray, previous: np.ndarray | Non
     agg = a.groupBy("cell").agg(
         Summarizer.sum(array_to_vector("embedding")).alias("s"), F.count_if(changed).alias("changed")
     ).select("cell", vector_to_array("s").alias("s"), "changed")
-    means, moved = {}, 0
+    means, moved, total = {}, 0, 0.0
     for row in agg.collect():
         v = np.asarray(row["s"], dtype=np.float64)
         n = np.linalg.norm(v)
         means[int(row["cell"])] = v / n if n > 0 else v
         moved += int(row["changed"])
-    return means, moved
+        total += float(n)
+    return means, moved, total
 
 
 def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int = 64,
@@ -111,7 +112,8 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
     """Centroids (nlist x dim) that are a fixed point of Lloyd's update on all vectors.
 
     KMeans trains on at most `training_rows` sampled vectors; refinement then
-    runs over all vectors, one Spark job per pass, until no vector changes cell.
+    runs over all vectors, one Spark job per pass, until no vector changes cell
+    or the total similarity stops rising.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -131,11 +133,16 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
         extra = vecs.select("embedding").distinct().limit(k - len(centroids)).collect()
         centroids = np.vstack([centroids.reshape(-1, dim)] + [np.asarray(r[0], dtype=np.float64)[None, :] for r in extra])
     current, previous = _matrix(centroids), None
-    for _ in range(MAX_REFINE_PASSES):
-        means, moved = _pass_stats(vecs, current, previous)
+    best, refilled = -math.inf, False
+    while True:
+        means, moved, total = _pass_stats(vecs, current, previous)
         empty = [c for c in range(len(current)) if c not in means]
         if previous is not None and moved == 0 and not empty:
             break
+        # Cells that stay empty after a refill have no direction left to take.
+        if total <= best and (refilled or not empty):
+            break
+        best, refilled = total, bool(empty)
         new = current.copy()
         for c, m in means.items():
             new[c] = m
@@ -145,8 +152,6 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
             for c, r in zip(empty, worst):
                 new[c] = np.asarray(r["embedding"], dtype=np.float64)
         previous, current = (None if empty else current), _matrix(new)
-    else:
-        raise RuntimeError(f"cells still change after {MAX_REFINE_PASSES} passes")
     return current.astype(np.float32)
 
 

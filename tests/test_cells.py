@@ -62,3 +62,16 @@ def test_recall_reported_with_parameters(spark, folder):
     assert row["nlist"] == 128 and row["nprobe"] == 16 and row["k"] == 15
     assert 0.0 < row["recall_at_k"] <= 1.0
     assert row["queries"] > 0
+
+
+def test_slowly_settling_cells_are_returned(spark):
+    angle = np.linspace(0, 3, 4000)
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angle)]
+    store = spark.createDataFrame(rows, "seq bigint, embedding array<float>").coalesce(1).cache()
+    centroids = cells.train_cells(store, nlist=12, dim=2).astype(np.float64)
+    points = np.array([v for _, v in rows])
+    cell = (points @ centroids.T).argmax(axis=1)
+    assert sorted(set(cell)) == list(range(12))
+    for c in range(12):
+        mean = points[cell == c].sum(axis=0)
+        assert mean @ centroids[c] >= (1 - 1e-6) * np.linalg.norm(mean)
