@@ -37,6 +37,9 @@ STEPS = 24  # of predicted log odds, for the last stage
 END = np.uint64(0x5851F42D4C957F2D)
 PART = 1 << 14
 COUNTED = 1 << 20
+# Tokens between two updates of the mixer and the counts.
+FIRST_STEP = 1 << 8
+LAST_STEP = 1 << 13
 _TABLE = CONTEXTS * NODES << CONTEXT_BITS
 
 
@@ -183,23 +186,25 @@ def _train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
         for batch in batches:
             for block in blocks(batch.column(0)):
                 _, _, leaf, contexts, _ = _coded(block, own)
-                places = ([], [])
-                for depth in range(DEPTH):
-                    node, bit, at = _decisions(leaf, contexts, depth)
-                    # The mixer learns from every fourth token, the counts from all.
-                    some = slice(None, None, 4)
-                    odds = _odds(table, [a[some] for a in at], base[node[some]])
-                    z = weights[depth] @ odds
-                    error = bit[some] - 1 / (1 + np.exp(-z))
-                    if seen > 50_000:
+                start = 0
+                while start < len(leaf):
+                    # Steps grow with what the task has seen, so short tasks learn too.
+                    step = slice(start, start + min(max(seen, FIRST_STEP), LAST_STEP))
+                    places = ([], [])
+                    for depth in range(DEPTH):
+                        node, bit, at = _decisions(leaf[step], [c[step] for c in contexts], depth)
+                        odds = _odds(table, at, base[node])
+                        z = weights[depth] @ odds
+                        error = bit - 1 / (1 + np.exp(-z))
                         weights[depth] += 0.3 * (odds @ error) / (1 + (odds * odds).sum(axis=1))
+                        bucket = _bucket(z, node)
                         for k in (0, 1):
-                            last[k] += np.bincount(_bucket(z, node[some])[bit[some] == k], minlength=last.shape[1])
+                            np.add.at(last[k], bucket[bit == k], np.float32(1))
+                            places[k].extend(a[bit == k] for a in at)
                     for k in (0, 1):
-                        places[k].extend(a[bit == k] for a in at)
-                for k in (0, 1):
-                    table[k] += np.bincount(np.concatenate(places[k]), minlength=_TABLE)
-                seen += len(leaf)
+                        np.add.at(table[k], np.concatenate(places[k]), np.float32(1))
+                    seen += len(leaf[step])
+                    start = step.stop
         if seen:
             everything = np.concatenate((table.ravel(), last.ravel(), (weights * seen).ravel(), [seen])).astype(np.float32)
             everything = np.append(everything, np.zeros(-len(everything) % PART, np.float32)).reshape(-1, PART)
