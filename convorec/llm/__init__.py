@@ -16,4 +16,7 @@ this package.
   repeated_text.py    repeated 50-byte strings
   mixing_model.py     language-model scores (logistic context mixing)
   vector_graph.py     near copies among embeddings (pruned proximity graph)
+  exact_top_k.py      vectors with the highest inner products (tiled matrix products)
+  collocations.py     phrases whose words belong together (dynamic itemset counting)
+  transcripts.py      repair of damaged chat transcripts (Viterbi algorithm)
 """

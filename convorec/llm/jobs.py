@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convorec.llm import (
-    contamination, credentials, language, mixing_model, packing, piece_counts, quality, repeated_text, similar_sets,
-    vector_graph,
+    collocations, contamination, credentials, exact_top_k, language, mixing_model, packing, piece_counts, quality,
+    repeated_text, similar_sets, vector_graph,
 )
 from convorec.sources.tables import read_table
 
@@ -96,3 +96,14 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = mixing_model.score(docs, docs.where(~held_out(5, 1)))
     return scored.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read_table(spark, source_dir, "documents"))
+
+
+def highest_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product; exact."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return exact_top_k.highest_products(vectors.where("vec_id % 100 = 0"), vectors)

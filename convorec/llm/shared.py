@@ -16,17 +16,18 @@ from convorec.sources.store import shared_folder
 _MADE: list[tuple[SparkSession, str, DataFrame]] = []
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, *folders: str) -> DataFrame:
     """Write `df` to a fresh folder of the cluster's shared storage and read it back.
 
-    This cuts the lineage, so a lost executor costs no recomputation, and steps
+    Columns named in `folders` become folders, so that readers open only the values
+    they filter by. This cuts the lineage, so a lost executor costs no recomputation, and steps
     that read the rows twice do not make them twice. Folders made here are removed
     when the driver program ends.
     """
     spark = df.sparkSession
     folder = f"{shared_folder(spark)}/text-steps/{uuid.uuid4().hex}"
     free_shuffles(spark)
-    df.write.parquet(folder)
+    df.write.partitionBy(*folders).parquet(folder)
     table = spark.read.schema(df.schema).parquet(folder)
     _MADE.append((spark, folder, table))
     return table

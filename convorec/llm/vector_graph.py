@@ -312,8 +312,10 @@ def audit_recall(rows: DataFrame, found: DataFrame, id: str = "vec_id", vector:
     """
     rows, classes = _classes(rows, id, vector)
     kind = rows.schema["id"].dataType.simpleString()
-    queries = rows.where(f"vector IS NOT NULL AND id % {share} = 0").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(16)))
-    against = classes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(15)))).withColumn("part", F.pmod(F.xxhash64("vector"), F.lit(16)))
+    # Both sides of the cogroup need keys of one type: equal values of other types hash apart.
+    sixteenth = lambda column: F.pmod(F.xxhash64(column), F.lit(16)).cast("int")
+    queries = rows.where(f"vector IS NOT NULL AND id % {share} = 0").withColumn("block", sixteenth("id"))
+    against = classes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(15)))).withColumn("part", sixteenth("vector"))
     queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(15))))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
