@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 INSIDE_WORDS = ~PIECE_ENDS
 INSIDE_WORDS[[0x20, 0x09]] = False
 
-LOG_SLOTS = 24
+LOG_SLOTS = 23
 NEVER = 255
 # Phrases that a task gathers before it counts them.
 GATHERED = 1 << 22
@@ -66,9 +67,8 @@ def _tongues(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column(0).to_numpy().view(np.uint64)
 
 
-def _count_shard(texts: DataFrame, reached: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
+def _count_shard(texts: DataFrame, shared: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
     """Occurrences in one shard of the phrases that are being counted at this step."""
-    shared = texts.sparkSession.sparkContext.broadcast(reached)
     schema = "key bigint, words tinyint, started smallint, n bigint"
 
     def counted(held: dict[tuple[int, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +108,12 @@ def _count_phrases(texts: DataFrame, threshold: int, longest: int, shards: int)
     counting, complete = None, []
     step = latest = 0
     while step < latest + shards:
-        new = _count_shard(texts.where(F.col("shard") == step % shards).select("tongue", "text"), reached, step, shards, longest)
+        shared = texts.sparkSession.sparkContext.broadcast(reached)
+        new = _count_shard(texts.where(F.col("shard") == step % shards).select("tongue", "text"), shared, step, shards, longest)
         every = new if counting is None else new.unionByName(counting.where(F.col("started") + shards > step))
         done = counting
         counting = written(every.groupBy("key", "words", "started").agg(F.sum("n").alias("n")))
+        shared.destroy()
         if done is not None:
             release(done)
         step += 1
