@@ -130,9 +130,9 @@ def _count_phrases(texts: DataFrame, threshold: int, longest: int, shards: int)
     return reduce(DataFrame.unionByName, complete)
 
 
-def _spelled(texts: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
-    """The words of every counted phrase of two words or more, and the keys of its two parts at each cut."""
-    shared = texts.sparkSession.sparkContext.broadcast(hash_bitmap(counts.where("words > 1"), "key"))
+def _spelled(texts: DataFrame, wanted: DataFrame, longest: int) -> DataFrame:
+    """The words of the wanted phrases that occur in these texts, and the keys of their two parts at each cut."""
+    shared = texts.sparkSession.sparkContext.broadcast(hash_bitmap(wanted, "key"))
     given_out = [np.zeros(0, dtype=np.uint64)]  # by this task, in order
 
     def spell(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -163,7 +163,7 @@ def _spelled(texts: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
     spelled = map_batches(texts.select("tongue", "text", "lang"), spell,
                           "key bigint, lang string, phrase string, heads array<bigint>, tails array<bigint>")
     columns = ["lang", "phrase", "heads", "tails"]
-    return (spelled.groupBy("key").agg(F.first(F.struct(*columns)).alias("one")).join(counts.where("words > 1"), "key")
+    return (spelled.groupBy("key").agg(F.first(F.struct(*columns)).alias("one")).join(wanted, "key")
             .select("key", "words", F.col("n").alias("a"), *[f"one.{c}" for c in columns]))
 
 
@@ -182,7 +182,7 @@ def _best_of_each_language(scored: DataFrame, top: int) -> DataFrame:
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", threshold: int = 30, longest: int = 4,
-                 top: int = 2000, covered: int = 80, shards: int = 4) -> DataFrame:
+                 top: int = 2000, covered: int = 80, shards: int = 3) -> DataFrame:
     """The `top` phrases of each language whose words most belong together.
 
     ASCII letters are lower-cased. A phrase has 2 to `longest` neighbouring words without
@@ -198,10 +198,15 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", thresh
     """
     shard = (F.monotonically_increasing_id() % shards).cast("int")
     docs = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"), shard.alias("shard"))
-    texts = written(docs.where("text IS NOT NULL"), "shard").withColumn("tongue", F.xxhash64("lang"))
+    stored = written(docs.where("text IS NOT NULL"), "shard")
+    texts = stored.withColumn("tongue", F.xxhash64("lang"))
     counts = written(_count_phrases(texts, threshold, longest, shards))
-    phrases = written(_spelled(texts, counts, longest))
-    release(texts)
+    # Nearly all frequent phrases occur in the first shard; the others are only searched for the rest.
+    wanted = counts.where("words > 1")
+    common = written(_spelled(texts.where("shard = 0"), wanted, longest))
+    rare = wanted.join(common.select("key"), "key", "left_anti")
+    phrases = written(common.unionByName(_spelled(texts.where("shard > 0"), rare, longest)))
+    release(stored, common)
 
     of_part = counts.where("words > 0").select(F.col("key").alias("part"), "n")
     cuts = phrases.select("key", "a", F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "parts")).select("key", "a", "cut", "parts.*")

@@ -45,7 +45,7 @@ def _rows():
     return [(rng.choice(["en", "en", "fr", None, "und"]), t) for t in texts]
 
 
-@pytest.mark.parametrize("threshold, top, shards", [(30, 2000, 4), (5, 7, 3)])
+@pytest.mark.parametrize("threshold, top, shards", [(30, 2000, 3), (5, 7, 4)])
 def test_collocations_match_plain_counting(spark, threshold, top, shards):
     rows = _rows()
     # The other columns bear names that the operator uses itself.
