@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
-STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+STRICT = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column, fields: tuple[str, ...]) -> Column:

@@ -16,7 +16,8 @@ OUTER_WHITESPACE = (
 
 # Accepted event-time text: date, 'T' or space, time, optional fraction of up
 # to six digits, optional 'Z' or +HH:MM / -HH:MM offset.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+EVENT_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+OFFSET_PATTERN = r"([+-])(\d{2}):(\d{2})\z"
 
 # Text layout of a timestamp rendered in UTC, e.g. 2025-07-01T00:36:52.692641+00:00.
 UTC_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
@@ -45,11 +46,14 @@ def utc_date(ts: Column) -> Column:
 def parse_event_time(text: Column) -> Column:
     """Read client event-time text; null unless it has the ISO form and a valid date.
 
-    Text without an offset is read as UTC, whatever the session time zone.
+    Text without an offset is read as UTC, whatever the session time zone. The offset is
+    subtracted here, since Spark itself reads none beyond 18 hours.
     """
-    has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
-    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("+00:00")))
-    return F.when(text.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
+    part = lambda i: F.regexp_extract(text, OFFSET_PATTERN, i)
+    minutes = F.when(part(1) == "", 0).otherwise(
+        F.concat(part(1), part(2)).try_cast("int") * 60 + F.concat(part(1), part(3)).try_cast("int"))
+    local = F.concat(F.regexp_replace(text, r"(Z|[+-]\d{2}:\d{2})\z", ""), F.lit("+00:00")).try_cast("timestamp")
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.timestamp_add("MINUTE", -minutes, local))
 
 
 def stable_uuid(namespace: str, key: Column) -> Column:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convorec.functions.json import as_json_string, parse_object
 from convorec.operators import embed, engagement, graph, increments, interactions, payloads, state, validate, vectors
 from convorec.plans.common import Inputs
 from convorec.sources import tables
+from convorec.sources.json_arrays import read_json_arrays
 from convorec.sources.store import TableStore
 
 DEAD_LETTER_COLUMNS = ("seq", "run_id", "payload", "error")
@@ -61,6 +63,19 @@ def parse_message_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed.select("payload_id", "file_name", "line_no", "parse_ok", *validate.RECORD_FIELDS, "type_errors")
 
 
+def load_json_files(spark: SparkSession, *paths: str, folders: str = "") -> DataFrame:
+    """Message records of JSON files that each hold one array of them, unvalidated.
+
+    One row per element: its file, its position in the array, and the eight fields as
+    written, null where the key is absent or holds no string. `folders` names columns kept
+    in folders above the files (see `read_json_arrays`).
+    """
+    records = read_json_arrays(spark, *paths, folders=folders)
+    parsed = records.withColumn("record", parse_object(F.col("element"), validate.RECORD_FIELDS))
+    kept = [c for c in records.columns if c != "element"]
+    return parsed.select(*kept, *[as_json_string(F.col("record")[f]).alias(f) for f in validate.RECORD_FIELDS])
+
+
 def embed_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Embed the stripped text of every accepted message with the default encoder."""
     inter = Inputs(spark, source_dir).interactions

@@ -6,18 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from convorec.functions.json import is_valid_json
+from convorec.functions.text import parse_event_time, utc_text
 from convorec.operators.payloads import parse_payloads
 from convorec.sources.store import TableStore
 from convorec.streaming import jobs
 from tests.helpers import RAW_SCHEMA, arrival, source_folder, ts
 
-LINES = ['{"user_id":"u1"}', "{'user_id':'u1'}", '{"user_id":"u1"}][', '{"user_id":"u1"} x', '{"user_id":"u1"},{}',
+LINES = ['{"user_id":"u1"}', "{'user_id':'u1'}", '{"user_id":"u1","x":NaN}', '{"x":+INF}', '{"x":-Infinity}', '{"user_id":"u1"}][', '{"user_id":"u1"} x', '{"user_id":"u1"},{}',
          '{"user_id":"u1"}},{"a":{}', '{"user_id":"u1","user_id":"u2"}', ' {"user_id":"u1"} ', '{"user_id":', "", "5", "[1]"]
 
 
 def _single(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
     try:
-        return json.loads(text)
+        return json.loads(text, parse_constant=refuse)
     except ValueError:
         return None
 
@@ -60,3 +64,12 @@ def test_an_empty_snapshot_replaces_the_rows_before_it(spark):
     store.write(rows, "snapshot")
     store.write(rows.where("a > 5"), "snapshot")
     assert store.read("snapshot").collect() == []
+
+
+def test_event_times_have_exactly_the_stated_form(spark):
+    texts = {"2025-07-01T00:00:00Z": "2025-07-01T00:00:00", "2025-07-01T00:00:00Z\n": None, "2025-07-01T00:00:00\n": None,
+             "2025-07-01 20:00:00+19:00": "2025-07-01T01:00:00", "2025-07-01T00:00:00.5-00:30": "2025-07-01T00:30:00.500000",
+             "2025-02-29T00:00:00Z": None, "2025-07-01T00:00:00+1900": None, " 2025-07-01T00:00:00Z": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r["t"]: r["e"] for r in rows.select("t", utc_text(parse_event_time(F.col("t"))).alias("e")).collect()}
+    assert {t: e and e[:26].removesuffix(".000000") for t, e in got.items()} == texts
