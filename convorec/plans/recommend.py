@@ -159,3 +159,36 @@ def neighbour_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         kept.alias("kept"),
         (kept / F.size(F.array_distinct("similar_user_ids"))).cast("double").alias("overlap"),
     )
+
+
+def campaign_audience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign: the 100 users most like its own who have no message about it yet."""
+    from convorec.operators import audience
+
+    inp = Inputs(spark, source_dir)
+    means = vectors.user_mean_embeddings(inp.vector_store)
+    profiles = means.filter(F.exists("embedding", lambda x: x != 0)).select("user_id", "embedding").checkpoint(eager=True)
+    return audience.campaign_audience(profiles, inp.edges)
+
+
+def recommend_for_new_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns and neighbours for every writing or asking user without a stored vector.
+
+    Such a user is looked up by the text 'user profile for <user_id>' among all accepted
+    messages, both encoded by the default encoder.
+    """
+    from convorec.operators import embed, search
+    from convorec.sources import tables
+
+    inp = Inputs(spark, source_dir)
+    known = vectors.latest_message_vectors(inp.vector_store).select("user_id")
+    users = inp.accepted.select("user_id").unionByName(tables.response_log(spark, source_dir).select("user_id")).distinct()
+    users = users.join(known, "user_id", "left_anti").checkpoint(eager=True)
+    encoded = inp.interactions.select("seq", "user_id", embed.embedding_column(F.col("message")).alias("embedding"))
+    messages = vectors.with_vector_checks(encoded).where("NOT anomaly").select("seq", "user_id", F.col("unit").alias("embedding"))
+    profile = F.concat(F.lit("user profile for "), F.col("user_id"))
+    queries = users.select(F.col("user_id").alias("qid"), embed.embedding_column(profile).alias("embedding"))
+    hits = search.exact_top_k(queries, messages.checkpoint(eager=True), OVERFETCH * TOP_K).withColumnRenamed("qid", "user_id")
+    neighbours = recommend.similar_users(hits, TOP_K).checkpoint(eager=True)
+    found = recommend.blend_scores(graph.neighbor_campaigns(neighbours, inp.edges), inp.engagement)
+    return recommend.recommendation_payload(users, recommend.rank_campaigns(found, TOP_K), neighbours)

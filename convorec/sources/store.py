@@ -8,6 +8,7 @@ current rows from the commit listing:
 * keyed tables (for example interactions keyed by run_id): per key value,
   the rows of the greatest commit that holds that key. A commit that replaces the
   whole table says so with a marker folder, and hides all commits before it.
+  So does a compaction, whose rows lie in few files that each hold many keys.
 
 A rerun of a run therefore replaces that run's rows without duplicating them,
 a failed write never becomes visible (Spark only publishes a commit folder's
@@ -32,6 +33,9 @@ from pyspark.sql.types import StructType
 COMMIT = "commit"
 # Folder in a commit of a keyed table that replaces all rows; Spark ignores its name.
 REPLACES_ALL = "_replaces_all"
+# Folder with the compacted rows of a keyed table, and the marker of a commit that refers to it.
+COMPACTED = "_compacted"
+ROWS_PER_FILE = 1_000_000
 # Version of the table and stream-checkpoint layout. Raising it starts new
 # tables and checkpoints instead of resuming ones written in an older layout.
 LAYOUT_VERSION = 3
@@ -73,8 +77,8 @@ def _cluster_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
     """Group rows of a partition folder into few files without one task per folder.
 
     With adaptive execution the rebalance hint splits a skewed (hot) key over
-    several tasks and merges small ones. Streaming micro-batches of stateful
-salted repartition takes its place. A micro-batch has one batch id, so rows
+    several tasks and merges small ones. Micro-batches of stateful streams run
+    without it, so a salted repartition takes its place. A micro-batch has one batch id, so rows
     keyed by it alone stay where they are and all tasks write.
     """
     if keys == ["batch_id"]:
@@ -143,10 +147,30 @@ class TableStore:
             out = out.sortWithinPartitions(*sort_within)
         out.write.mode("append").partitionBy(*parts).parquet(self.path(table))
         if replaces_all:
-            marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{COMMIT}={cid}/{REPLACES_ALL}")
-            marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(marker)
+            self.make_folder(f"{table}/{COMMIT}={cid}/{REPLACES_ALL}")
         return cid
 
+    def make_folder(self, name: str) -> None:
+        """Create a folder below the root, in one step for anyone who looks for it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+    def compact(self, table: str, key: str, order: str) -> tuple[int, int, int]:
+        """Rewrite the current rows of a table keyed by folders into few files.
+
+        Readers see the old files until all new ones are written, then only the new
+        ones. Files are cut by ranges of (key, order). A key written later replaces its
+        compacted rows. Returns the number of rows and of files read before and after.
+        """
+        rows = self.read(table, key=key)
+        before, count = len(rows.inputFiles()), rows.count()
+        if before > 1:
+            files = max(1, min(before - 1, -(-count // ROWS_PER_FILE)))
+            cid = next_commit_id()
+            rows.repartitionByRange(files, key, order).write.parquet(f"{self.path(table)}/{COMPACTED}/{COMMIT}={cid}")
+            self.make_folder(f"{table}/{COMMIT}={cid}/{COMPACTED}")
+        return count, before, len(self.read(table, key=key).inputFiles())
+
     # -- reading -----------------------------------------------------------
     def _fs_list(self, path: str) -> list[str] | None:
         """Names of the sub-folders of path via the Hadoop file system, or None if unavailable."""
@@ -161,6 +185,10 @@ class TableStore:
         except Exception:
             return None
 
+    def folders(self, name: str) -> list[str]:
+        """Names of the folders below `name`; none if it does not exist."""
+        return self._fs_list(self.path(name)) or []
+
     def exists(self, table: str) -> bool:
         names = self._fs_list(self.path(table))
         if names is not None:
@@ -194,13 +222,25 @@ class TableStore:
         latest: dict[str, int] = {}
         for cid in ids:
             names = self._fs_list(f"{root}/{COMMIT}={cid}") or []
-            if REPLACES_ALL in names:
+            if REPLACES_ALL in names or COMPACTED in names:
                 latest.clear()
             for name in names:
                 if name.startswith(f"{key}="):
                     latest[name] = cid
         return [f"{root}/{COMMIT}={cid}/{name}" for name, cid in sorted(latest.items())]
 
+    def _compacted(self, table: str) -> str | None:
+        """Folder of the latest compaction, unless a later commit has replaced the whole table."""
+        if COMPACTED not in self.folders(table):
+            return None
+        for name in sorted((n for n in self.folders(table) if n.startswith(f"{COMMIT}=")), reverse=True):
+            inside = self.folders(f"{table}/{name}")
+            if COMPACTED in inside:
+                return f"{self.path(table)}/{COMPACTED}/{name}"
+            if REPLACES_ALL in inside:
+                return None
+        return None
+
     def read_commit(self, table: str, commit_id: int, schema: StructType | str | None = None) -> DataFrame:
         """The rows written by one commit."""
         return self._reader(table, schema).parquet(f"{self.path(table)}/{COMMIT}={commit_id}").drop(COMMIT)
@@ -220,6 +260,13 @@ class TableStore:
             current = df.select(key, COMMIT).distinct().groupBy(key).agg(F.max(COMMIT).alias(COMMIT))
             return df.join(current, [key, COMMIT], "left_semi").drop(COMMIT)
         paths = self._current_paths(table, key)
+        compacted = self._compacted(table) if key else None
+        if compacted is not None:
+            rows = self.spark.read.parquet(compacted) if schema is None else self.spark.read.schema(schema).parquet(compacted)
+            if not paths:
+                return rows
+            later = self._reader(table, schema).parquet(*paths).drop(COMMIT)
+            return rows.join(later.select(key).distinct(), key, "left_anti").select(*later.columns).unionByName(later)
         if paths:
             return self._reader(table, schema).parquet(*paths).drop(COMMIT)
         known = schema or empty_schema or _WRITTEN_SCHEMAS.get(self.path(table))
