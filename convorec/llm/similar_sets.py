@@ -8,8 +8,8 @@ take part once.
   connects all of them.
 * Large sets scan inverted lists. Two similar sets share one of their rarest shingles,
   so only these are listed. Candidates pass two bounds that need no set (shingles that
-  nobody else lists, and the parity of hash counts); the rest are compared shingle by
-  shingle.
+  nobody else lists, and the parity of hash counts) and one on histograms of their hashes;
+  the rest are compared shingle by shingle.
 
 The size at which subsets give way to lists is the one with the lowest total cost.
 Components are all that is returned, so each list first compares its members with one
@@ -131,25 +131,43 @@ def _may_link(a: str, b: str, percent: int):
             & ((100 + percent) * apart <= (100 - percent) * total))
 
 
-def _verified(docs: DataFrame, kind: str, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
-    pairs = written(pairs)
+def _read_sets(docs: DataFrame, pairs: DataFrame, describe, schema: str, shingle_words: int) -> DataFrame:
+    """Written rows of `describe(set)` for the documents that occur in pairs (a, b)."""
     wanted = hash_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("key")), "key", 24)
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def read(batch: pa.RecordBatch):
         batch = batch.filter(pa.array(in_bitmap(shared.value, batch.column(2).to_numpy().view(np.uint64))))
-        found = [own.view(np.int64) for _, own in _sets(batch.column(1), shingle_words)]
+        found = [describe(own) for _, own in _sets(batch.column(1), shingle_words)]
         yield {"id": batch.column(0), "own": pa.array(found, pa.list_(pa.int64()))}
 
-    sets = map_batches(docs.withColumn("key", F.xxhash64("id")), read, f"id {kind}, own array<bigint>")
     # The bitmap lets a few others through, which the joins leave out.
-    sets = written(sets)
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a")
+    return written(map_batches(docs.withColumn("key", F.xxhash64("id")), read, schema))
+
+
+def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b"))
+
+
+def _verified(docs: DataFrame, kind: str, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough.
+
+    Histograms of the hashes come first: two sets differ in at least as many shingles as
+    their histograms differ in counts. Only pairs that pass have their whole sets compared.
+    """
+    pairs, schema = written(pairs), f"id {kind}, own array<bigint>"
+    counts = _read_sets(docs, pairs, lambda own: np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=512), schema, shingle_words)
+    sum_up = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda total, x: total + x)
+    apart = sum_up(F.zip_with("own_a", "own_b", lambda x, y: F.abs(x - y)))
+    close = written(_both(pairs, counts).where(
+        (100 + percent) * apart <= (100 - percent) * (sum_up(F.col("own_a")) + sum_up(F.col("own_b")))).select("a", "b"))
+    release(pairs, counts)
+
+    sets = _read_sets(docs, close, lambda own: own.view(np.int64), schema, shingle_words)
     common = F.size(F.array_intersect("own_a", "own_b"))
-    similar = written(both.where(100 * common >= percent * (F.size("own_a") + F.size("own_b") - common)).select("a", "b"))
-    release(pairs, sets)
+    similar = written(_both(close, sets).where(100 * common >= percent * (F.size("own_a") + F.size("own_b") - common)).select("a", "b"))
+    release(close, sets)
     return similar
 
 
