@@ -396,3 +396,42 @@ SELECT request_id, s.user_id, len(served) AS served,
        len(list_intersect(served, coalesce(cur, []))) AS kept,
        len(list_intersect(served, coalesce(cur, []))) / len(served) AS overlap
 FROM s LEFT JOIN cur USING (user_id)"""
+
+RECOMMENDATION_CONVERSIONS = f"""WITH {CHECKED_ARRIVALS_CTE},
+served AS (SELECT DISTINCT request_id, user_id, requested_at, unnest(recommendations).campaign_id AS campaign_id FROM response_log),
+judged AS (SELECT s.*, EXISTS (SELECT 1 FROM accepted a WHERE a.user_id = s.user_id AND a.campaign_id = s.campaign_id
+                               AND a.received_at > s.requested_at AND a.received_at <= s.requested_at + INTERVAL 7 DAY) AS converts
+           FROM served s WHERE campaign_id IS NOT NULL)
+SELECT campaign_id, count(*) AS servings, count(*) FILTER (converts) AS conversions,
+       count(DISTINCT user_id) FILTER (converts) AS users, avg(converts::INT) AS conversion_rate
+FROM judged GROUP BY campaign_id"""
+
+CAMPAIGN_FATIGUE = """WITH f AS (SELECT DISTINCT * REPLACE (lower(action) AS action) FROM campaign_feedback),
+c AS (SELECT user_id, campaign_id, max("at") AS last_click_at FROM f WHERE action = 'click' GROUP BY 1, 2)
+SELECT f.user_id, f.campaign_id, count(DISTINCT feedback_id) AS impressions, any_value(last_click_at) AS last_click_at,
+       count(DISTINCT feedback_id) FILTER (last_click_at IS NULL OR "at" > last_click_at) AS ignored,
+       min("at") FILTER (last_click_at IS NULL OR "at" > last_click_at) AS ignored_since
+FROM f LEFT JOIN c ON f.user_id = c.user_id AND f.campaign_id = c.campaign_id WHERE action = 'impression' GROUP BY 1, 2"""
+
+INTENT_SHIFT = f"""WITH {INTERACTIONS_CTE},
+e AS (SELECT user_id, event_time, seq, intent, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, seq) AS prev
+      FROM interactions_t WHERE event_time IS NOT NULL),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 300000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY event_time, seq ROWS UNBOUNDED PRECEDING) AS grp FROM e),
+i AS (SELECT user_id, grp, intent, count(*) AS n, max((event_time, seq)) AS latest, min(event_time) AS first FROM g GROUP BY 1, 2, 3),
+s AS (SELECT user_id, min(first) AS session_start, arg_max(intent, (n, latest)) AS intent FROM i GROUP BY user_id, grp),
+l AS (SELECT user_id, session_start, lag(session_start) OVER w AS previous_start, lag(intent) OVER w AS previous_intent, intent
+      FROM s WINDOW w AS (PARTITION BY user_id ORDER BY session_start))
+SELECT *, intent <> previous_intent AS shifted FROM l WHERE previous_start IS NOT NULL"""
+
+PUBLISH_RUN_BATCHES = f"""WITH {CHECKED_ARRIVALS_CTE},
+usable AS ({WRITE_MESSAGE_VECTORS})
+SELECT run_id, count(*) FILTER (error IS NULL) AS documents, count(usable.seq) AS vectors,
+       count(*) FILTER (error IS NULL) AS graph, count(*) FILTER (error IS NULL) AS summary
+FROM checked LEFT JOIN usable USING (seq) GROUP BY run_id"""
+
+RECOVER_CRASHED_RUNS = f"""WITH {CHECKED_ARRIVALS_CTE},
+ledger AS ({RUN_LEDGER})
+SELECT l.run_id, l.started_at, count(c.seq) AS records_in, count(c.seq) FILTER (error IS NULL) AS records_ok,
+       count(error) AS records_dlq, CASE WHEN count(error) = 0 THEN 'success' ELSE 'partial' END AS status
+FROM ledger l LEFT JOIN checked c ON c.run_id = l.run_id WHERE l.status = 'running' GROUP BY l.run_id, l.started_at"""

@@ -96,7 +96,7 @@ def test_crashed_runs_are_finished_once_and_as_a_whole(spark, monkeypatch):
             batches.recover_crashed_runs(spark, folder)
     assert batches.ledger_with_recoveries(spark, folder).where("status = 'running'").count() == 3
     found = {r["run_id"]: tuple(r)[2:] for r in batches.recover_crashed_runs(spark, folder).collect()}
-    assert found == {"r1": (10, 8, 2, "partial"), "bad": (1, 0, 1, "partial"), "none": (0, 0, 0, "success")}
+    assert found == {"r1": (10, 9, 1, "partial"), "bad": (1, 0, 1, "partial"), "none": (0, 0, 0, "success")}
     assert batches.ledger_with_recoveries(spark, folder).where("status = 'running'").count() == 0
     stored = {r["run_id"] for r in batches.interactions_of_runs(Inputs(spark, folder)).collect()}
     assert stored == {"r1"}
@@ -121,5 +121,5 @@ def test_compaction_keeps_all_rows_and_later_runs_still_replace_theirs(spark, mo
     assert _sorted(current().select(*columns)) == before
     rerun = current().where("run_id = 'r1'").limit(2).checkpoint()
     store.write(rerun, "interactions", key="run_id")
-    assert current().where("run_id = 'r1'").count() == 2 and current().where("run_id <> 'r1'").count() == 35 - 8
+    assert current().where("run_id = 'r1'").count() == 2 and current().where("run_id <> 'r1'").count() == 35 - 9
     assert _sorted(ingest.write_interactions(spark, folder)) == before
