@@ -292,7 +292,7 @@ def stream_invalidate_results(spark: SparkSession, source_dir: str, max_files_pe
     """
     store = TableStore.for_source(spark, source_dir)
     stored = state.materialize_recommendations(tables.response_log(spark, source_dir))
-    cid = store.write(stored, "stream_stored_results")
+    store.write(stored, "stream_stored_results")
     snapshot = store.read("stream_stored_results")
     accepted = _accepted_clean(distinct_stream(inbound_stream(spark, source_dir, max_files_per_trigger)))
     arrivals = accepted.select("user_id", "received_at")
@@ -310,6 +310,6 @@ def stream_invalidate_results(spark: SparkSession, source_dir: str, max_files_pe
     gone = snapshot.alias("s").join(seen, live, "left_semi").select("user_id").distinct()
     as_of = tables.inbound_messages(spark, source_dir).agg(F.max("received_at")).scalar()
     sessions = state.latest_sessions(tables.session_writes(spark, source_dir), as_of)
-    store.write(state.drop_users(sessions, gone), "stream_sessions_after_invalidation", commit_id=cid + 1)
+    store.write(state.drop_users(sessions, gone), "stream_sessions_after_invalidation")
     return kept.select("user_id", "top_k", "request_id", "stored_at", "expires_at")
 
