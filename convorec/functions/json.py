@@ -19,6 +19,15 @@ def parse_object(text: Column, fields: tuple[str, ...]) -> Column:
     return F.from_json(text, schema, {**STRICT, "mode": "PERMISSIVE"})
 
 
+# A run of text without numbers outside strings, then a number. Matches follow each other without a gap.
+_NUMBER = r'(?s)\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(text: Column) -> Column:
+    """The JSON text with every number put in quotes, character for character."""
+    return F.regexp_replace(text, _NUMBER, '$1"$2"')
+
+
 def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 

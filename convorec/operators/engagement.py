@@ -138,3 +138,22 @@ def late_arrival_audit(interactions: DataFrame) -> DataFrame:
     return agg.filter(F.col("last_arrived_time") < F.col("max_event_time")).select(
         *PAIR, "last_arrived_time", "max_event_time", lag.cast("bigint").alias("lag_seconds"),
     )
+
+
+def campaign_overlap(edges: DataFrame) -> DataFrame:
+    """Users in common for every pair of campaigns that share any.
+
+    Users with the same set of campaigns are counted first, so each set is paired up once
+    however many users have it. A set is at most as long as the list of campaigns.
+    """
+    pairs = edges.select("user_id", "campaign_id").distinct()
+    sets = pairs.groupBy("user_id").agg(F.sort_array(F.collect_set("campaign_id")).alias("campaigns"))
+    sets = sets.filter(F.size("campaigns") > 1).groupBy("campaigns").agg(F.count("*").alias("n"))
+    first = sets.select("n", "campaigns", F.posexplode("campaigns").alias("at", "campaign_a"))
+    both = first.select("n", "campaign_a", F.explode(F.slice("campaigns", F.col("at") + 2, F.size("campaigns"))).alias("campaign_b"))
+    shared = both.groupBy("campaign_a", "campaign_b").agg(F.sum("n").alias("shared_users"))
+    users = pairs.groupBy("campaign_id").agg(F.count("*").alias("n"))
+    named = lambda side: users.select(F.col("campaign_id").alias(f"campaign_{side}"), F.col("n").alias(f"users_{side}"))
+    return shared.join(named("a"), "campaign_a").join(named("b"), "campaign_b").select(
+        "campaign_a", "campaign_b", "users_a", "users_b", "shared_users",
+        (F.col("shared_users") / (F.col("users_a") + F.col("users_b") - F.col("shared_users"))).alias("overlap"))

@@ -75,6 +75,12 @@ def error_text(fields: dict[str, Column], type_errors: Column | None = None) ->
     return F.nullif(F.concat_ws("; ", *parts), F.lit(""))
 
 
+def fields_at_fault(fields: dict[str, Column], type_errors: Column) -> Column:
+    """Names of the fields that have an error, in declaration order."""
+    wrong = [F.when(field_error(f, fields[f], F.array_contains(type_errors, f)).isNotNull(), F.lit(f)) for f in RECORD_FIELDS]
+    return F.array_compact(F.array(*wrong))
+
+
 def distinct_arrivals(inbound: DataFrame) -> DataFrame:
     """One row per seq. Rows equal in seq are identical copies, so any one is kept.
 

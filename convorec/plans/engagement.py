@@ -171,3 +171,8 @@ def user_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = inter.groupBy("user_id", "channel").agg(F.count("*").alias("interactions"))
     total = F.sum("interactions").over(Window.partitionBy("user_id"))
     return counts.withColumn("share", (F.col("interactions") / total).cast("double"))
+
+
+def campaign_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every pair of campaigns with users in common: how many, and their share of both audiences."""
+    return eng.campaign_overlap(Inputs(spark, source_dir).edges)

@@ -117,6 +117,23 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write(started, "file_ledger", key="run_id", key_in_data=True)
     checked = payloads.validate_payloads(payloads.parse_payloads(raw)).withColumn("run_id", F.col("file_name"))
     batch = checked.checkpoint(eager=True)
+    cid = _store_files(store, batch)
+    counts = batch.groupBy("run_id").agg(
+        F.count("*").alias("records_in"), F.count_if(F.col("accepted")).alias("records_ok")
+    ).select(
+        "run_id", "records_in", "records_ok", (F.col("records_in") - F.col("records_ok")).alias("records_dlq"),
+        F.when(F.col("records_in") == F.col("records_ok"), "success").otherwise("partial").alias("status"),
+    )
+    store.write(counts, "file_ledger", key="run_id", key_in_data=True, commit_id=cid)
+    return file_ledger(store)
+
+
+def _store_files(store: TableStore, batch: DataFrame, again: bool = False) -> int:
+    """Write all tables of whole landing files from their validated lines; dead letters come last.
+
+    When files are stored `again`, those without dead letters left get one row without seq,
+    which replaces the dead letters that they had before.
+    """
     rejected = batch.filter(~F.col("accepted")).select(
         F.col("payload_id").alias("seq"), "run_id", "payload", "error"
     )
@@ -132,8 +149,7 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
     # A landing file is small, so its run id stays a column rather than a folder.
-    cid = store.write(rejected, "file_dead_letters", key="run_id", key_in_data=True)
-    store.write(inter, "file_interactions", key="run_id", key_in_data=True, commit_id=cid)
+    cid = store.write(inter, "file_interactions", key="run_id", key_in_data=True)
     store.write(vectors.require_dimension(usable), "file_message_vectors", key="run_id", key_in_data=True,
                 commit_id=cid)
 
@@ -142,15 +158,43 @@ def ingest_message_files(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write(intents, "file_intents", key="run_id", key_in_data=True, commit_id=cid)
     if store.exists("stored_results"):
         store.write(state.drop_users(store.read("stored_results"), inter.select("user_id")), "stored_results", commit_id=cid)
+    if again:
+        clean = batch.groupBy("run_id").agg(F.bool_and("accepted").alias("clean")).filter("clean").select("run_id")
+        rejected = rejected.unionByName(clean, allowMissingColumns=True)
+    store.write(rejected, "file_dead_letters", key="run_id", key_in_data=True, commit_id=cid)
+    return cid
 
-    counts = batch.groupBy("run_id").agg(
-        F.count("*").alias("records_in"), F.count_if(F.col("accepted")).alias("records_ok")
-    ).select(
-        "run_id", "records_in", "records_ok", (F.col("records_in") - F.col("records_ok")).alias("records_dlq"),
-        F.when(F.col("records_in") == F.col("records_ok"), "success").otherwise("partial").alias("status"),
-    )
-    store.write(counts, "file_ledger", key="run_id", key_in_data=True, commit_id=cid)
-    return file_ledger(store)
+
+def replay_dead_letters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest rejected lines of landing files whose only fault is the type of a value; one row per rejected line.
+
+    Numbers count as the text they were written as, nulls as absent fields. Lines that then pass
+    move from the dead letters to all other tables, under their file's run. Whole files are stored
+    again, which replaces their rows, so nothing is stored twice. Dead letters are written last: a stopped
+    replay is done again, a finished one changes nothing. The ledger keeps the counts of the first ingest.
+    """
+    ingest_message_files(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir)
+    raw = tables.raw_payloads(spark, source_dir)
+    lines = payloads.repair_rejected(raw).select(
+        "payload_id", F.col("file_name").alias("run_id"), "replayed",
+        *[F.when(F.col("replayed"), F.col(c)).alias(c) for c in ("user_id", "campaign_id")], "error_fields",
+    ).checkpoint(eager=True)
+    waiting = file_dead_letters(store).select(F.col("seq").alias("payload_id"))
+    files = lines.filter("replayed").join(waiting, "payload_id", "left_semi").select(F.col("run_id").alias("file_name")).distinct()
+    files = files.checkpoint(eager=True)
+    if not files.isEmpty():
+        repaired = payloads.parse_payloads(raw.join(files, "file_name", "left_semi"), repair_types=True)
+        batch = payloads.validate_payloads(repaired).withColumn("run_id", F.col("file_name"))
+        _store_files(store, batch.checkpoint(eager=True), again=True)
+    return lines
+
+
+def file_dead_letters(store: TableStore) -> DataFrame:
+    """Lines of landing files that could not be ingested."""
+    schema = "seq bigint, run_id string, payload string, error string"
+    rows = store.read("file_dead_letters", key="run_id", key_in_data=True, empty_schema=schema)
+    return rows.filter(F.col("seq").isNotNull()).select(*DEAD_LETTER_COLUMNS)
 
 
 def file_ledger(store: TableStore) -> DataFrame:

@@ -435,3 +435,12 @@ ledger AS ({RUN_LEDGER})
 SELECT l.run_id, l.started_at, count(c.seq) AS records_in, count(c.seq) FILTER (error IS NULL) AS records_ok,
        count(error) AS records_dlq, CASE WHEN count(error) = 0 THEN 'success' ELSE 'partial' END AS status
 FROM ledger l LEFT JOIN checked c ON c.run_id = l.run_id WHERE l.status = 'running' GROUP BY l.run_id, l.started_at"""
+
+CAMPAIGN_OVERLAP = f"""WITH {INTERACTIONS_CTE},
+e AS (SELECT DISTINCT user_id, campaign_id FROM edges),
+u AS (SELECT campaign_id, count(*) AS n FROM e GROUP BY 1),
+s AS (SELECT a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, count(*) AS shared_users
+      FROM e a JOIN e b ON a.user_id = b.user_id AND a.campaign_id < b.campaign_id GROUP BY 1, 2)
+SELECT campaign_a, campaign_b, ua.n AS users_a, ub.n AS users_b, shared_users,
+       shared_users / (ua.n + ub.n - shared_users) AS overlap
+FROM s JOIN u ua ON ua.campaign_id = campaign_a JOIN u ub ON ub.campaign_id = campaign_b"""

@@ -1,5 +1,6 @@
 """Jobs that judge and extend recommendations, against SQL and brute force over the same tables."""
 
+import datetime as dt
 import os
 from collections import Counter, defaultdict
 
@@ -16,6 +17,7 @@ CASES = [
     ("recommendation_conversions", outcomes.recommendation_conversions, sql.RECOMMENDATION_CONVERSIONS, ["campaign_id"]),
     ("campaign_fatigue", outcomes.campaign_fatigue, sql.CAMPAIGN_FATIGUE, ["user_id", "campaign_id"]),
     ("intent_shift", outcomes.intent_shift, sql.INTENT_SHIFT, ["user_id", "session_start"]),
+    ("campaign_overlap", engagement.campaign_overlap, sql.CAMPAIGN_OVERLAP, ["campaign_a", "campaign_b"]),
     ("publish_run_batches", batches.publish_run_batches, sql.PUBLISH_RUN_BATCHES, ["run_id"]),
     ("recover_crashed_runs", batches.recover_crashed_runs, sql.RECOVER_CRASHED_RUNS, ["run_id"]),
 ]
@@ -98,3 +100,39 @@ def test_new_users_get_the_campaigns_of_users_with_similar_texts(spark):
         graph_weight = sum((weights[u] for u in row["similar_user_ids"]), Counter())
         best = sorted(graph_weight, key=lambda c: (-graph_weight[c] - popularity[c], -graph_weight[c], c))[:5]
         assert [tuple(r) for r in row["recommendations"]] == [(c, popularity[c], graph_weight[c], i) for i, c in enumerate(best, 1)]
+
+
+def test_click_chances_beat_the_earlier_click_rate(spark):
+    # Made-up responses: users click the first campaign often and the others less and less.
+    rng = np.random.default_rng(4)
+    start = ts("2026-03-01T00:00:00")
+    responses, feedback = [], []
+    for request in range(4000):
+        at = start + dt.timedelta(minutes=20 * request)
+        responses.append((request, "u1", 5, at, False, [(f"c{r}", 100 - r, 9 - r, r) for r in range(1, 6)], [], None, None))
+        for rank in range(1, 6):
+            feedback.append((request, "u1", f"c{rank}", "Impression", at))
+            if rng.random() < 0.6 / rank**2:
+                feedback.append((request, "u1", f"c{rank}", "CLICK", at))
+    response_schema = ("request_id bigint, user_id string, top_k int, requested_at timestamp, cache_hit boolean, recommendations "
+                       "array<struct<campaign_id: string, engagement_score: bigint, graph_weight: bigint, rank: int>>, "
+                       "similar_user_ids array<string>, latency_ms map<string, double>, total_ms double")
+    feedback_schema = "feedback_id bigint, request_id bigint, user_id string, campaign_id string, action string, at timestamp"
+
+    def predicted(events):
+        numbered = [(i, *e) for i, e in enumerate(events)]
+        folder = source_folder(spark, tables={"response_log": (responses, response_schema), "campaign_feedback": (numbered, feedback_schema)})
+        return {(r["request_id"], r["campaign_id"]): r for r in outcomes.predict_clicks(spark, folder).collect()}
+
+    cutoff = ts(outcomes.CLICK_CUTOFF.removesuffix("Z"))
+    got = predicted(feedback)
+    clicked = {e[:3:2] for e in feedback if e[3] == "CLICK"}
+    assert {k: r["clicked"] for k, r in got.items()} == {e[:3:2]: e[:3:2] in clicked for e in feedback if e[4] >= cutoff}
+    past = [e[:3:2] in clicked for e in feedback if e[3] == "Impression" and e[4] < cutoff]
+    loss = lambda chance: -np.mean([np.log(chance(r) if r["clicked"] else 1 - chance(r)) for r in got.values()])
+    assert loss(lambda r: r["click_probability"]) < 0.95 * loss(lambda r: np.mean(past))
+
+    without_later_clicks = predicted([e for e in feedback if e[3] != "CLICK" or e[4] < cutoff])
+    assert all(abs(r["click_probability"] - got[k]["click_probability"]) < 1e-9 for k, r in without_later_clicks.items())
+    never = predicted([e for e in feedback if e[3] != "CLICK"])
+    assert {0 < r["click_probability"] < 0.01 for r in never.values()} == {True}
