@@ -1,10 +1,10 @@
 """Cosine cells over the vector store and cell-probing nearest-message search.
 
 Cells are trained with Spark ML's KMeans (cosine distance), then refined
-with Lloyd passes over all vectors until no assignment changes or the total
-similarity stops rising, so every centroid is the normalised mean of its cell
-and every vector sits in the cell of its most similar centroid. Centroids are nlist x dim floats, a size
-fixed by the parameters, so they travel to the tasks as a closure constant.
+with Lloyd passes over all vectors until every centroid is close to the
+normalised mean of its cell or the total similarity stops rising. Every vector
+sits in the cell of its most similar centroid. Centroids are nlist x dim floats,
+a size fixed by the parameters, so they travel to the tasks as a closure constant.
 
 Search probes each query's nprobe most similar cells. Candidates are scored
 per (cell, sub-block): a cell larger than SUB_BLOCK_ROWS is split into
@@ -82,38 +82,29 @@ def probe_column(embedding, centroids: np.ndarray, nprobe: int):
     return probes(embedding)
 
 
-def _pass_stats(vecs: DataFrame, current: np.ndarray, previous: np.ndarray | None):
-    """One Lloyd pass: per-cell normalised means under `current`, how many vectors
-    changed cell between `previous` and `current`, and the vectors' total similarity
-    to the new means."""
+def _cell_means(vecs: DataFrame, centroids: np.ndarray) -> tuple[dict[int, np.ndarray], float]:
+    """Normalised mean of each cell's vectors, and the vectors' total similarity to these means."""
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    cols = [assign_column(F.col("embedding"), current).alias("cell"), "embedding"]
-    if previous is not None:
-        cols.append(assign_column(F.col("embedding"), previous).alias("old"))
-    a = vecs.select(*cols)
-    changed = (F.col("cell") != F.col("old")) if previous is not None else F.lit(False)
-    agg = a.groupBy("cell").agg(
-        Summarizer.sum(array_to_vector("embedding")).alias("s"), F.count_if(changed).alias("changed")
-    ).select("cell", vector_to_array("s").alias("s"), "changed")
-    means, moved, total = {}, 0, 0.0
-    for row in agg.collect():
+    cells = vecs.select(assign_column(F.col("embedding"), centroids).alias("cell"), "embedding")
+    sums = cells.groupBy("cell").agg(vector_to_array(Summarizer.sum(array_to_vector("embedding"))).alias("s"))
+    means, total = {}, 0.0
+    for row in sums.collect():
         v = np.asarray(row["s"], dtype=np.float64)
         n = np.linalg.norm(v)
         means[int(row["cell"])] = v / n if n > 0 else v
-        moved += int(row["changed"])
         total += float(n)
-    return means, moved, total
+    return means, total
 
 
 def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int = 64,
-                training_rows: int = 256 * NLIST) -> np.ndarray:
-    """Centroids (nlist x dim) that are a fixed point of Lloyd's update on all vectors.
+                training_rows: int = 256 * NLIST, tolerance: float = 1e-7, start: np.ndarray | None = None) -> np.ndarray:
+    """Centroids (nlist x dim), each within `tolerance` in cosine of the mean of its cell's vectors.
 
-    KMeans trains on at most `training_rows` sampled vectors; refinement then
-    runs over all vectors, one Spark job per pass, until no vector changes cell
-    or the total similarity stops rising.
+    KMeans trains on at most `training_rows` sampled vectors, unless `start` gives the centroids
+    of an earlier state of the store. Refinement then runs over all vectors, one Spark job per
+    pass, until the centroids are that close or the total similarity stops rising.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -121,10 +112,12 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
     vecs = store.select("seq", "embedding")
     n_distinct = vecs.select("embedding").distinct().count()
     k = max(1, min(nlist, n_distinct))
-    total = vecs.count()
-    sample = vecs if total <= training_rows else vecs.sample(fraction=training_rows / total, seed=seed)
-    feats = sample.select(array_to_vector("embedding").alias("features"))
-    if k > 1:
+    if start is not None and len(start) == k:
+        centroids = start.astype(np.float64)
+    elif k > 1:
+        total = vecs.count()
+        sample = vecs if total <= training_rows else vecs.sample(fraction=training_rows / total, seed=seed)
+        feats = sample.select(array_to_vector("embedding").alias("features"))
         model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=20).fit(feats)
         centroids = np.array([c for c in model.clusterCenters()], dtype=np.float64)
     else:
@@ -132,12 +125,12 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
     if len(centroids) < k:
         extra = vecs.select("embedding").distinct().limit(k - len(centroids)).collect()
         centroids = np.vstack([centroids.reshape(-1, dim)] + [np.asarray(r[0], dtype=np.float64)[None, :] for r in extra])
-    current, previous = _matrix(centroids), None
+    current = _matrix(centroids)
     best, refilled = -math.inf, False
     while True:
-        means, moved, total = _pass_stats(vecs, current, previous)
+        means, total = _cell_means(vecs, current)
         empty = [c for c in range(len(current)) if c not in means]
-        if previous is not None and moved == 0 and not empty:
+        if not empty and all(m @ current[c] >= 1 - tolerance for c, m in means.items()):
             break
         # Cells that stay empty after a refill have no direction left to take.
         if total <= best and (refilled or not empty):
@@ -151,7 +144,7 @@ def train_cells(store: DataFrame, nlist: int = NLIST, seed: int = 7, dim: int =
             worst = scored.orderBy("sim", "seq").limit(len(empty)).collect()
             for c, r in zip(empty, worst):
                 new[c] = np.asarray(r["embedding"], dtype=np.float64)
-        previous, current = (None if empty else current), _matrix(new)
+        current = _matrix(new)
     return current.astype(np.float32)
 
 

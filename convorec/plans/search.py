@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from convorec.plans.common import Inputs
 # Hits searched per query and neighbours kept, as the service does: 3 x k hits for k users.
 TOP_K = 5
 OVERFETCH = 3
+# How far, in cosine, a stored centroid may lie from the mean of its cell.
+CENTROID_TOLERANCE = 5e-4
+CENTROID_SCHEMA = "cell int, centroid array<float>, vectors bigint, checksum bigint"
 
 
 def flag_empty_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,10 +76,31 @@ def similar_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbours_from_hits(hits, TOP_K)
 
 
+def cell_centroids(inp: Inputs, nlist: int) -> np.ndarray:
+    """Centroids of the current vectors' cells, stored with a checksum of the vectors they were made for.
+
+    While the vectors stay the same, the stored ones are returned. When they change, training
+    goes on from there.
+    """
+    from convorec.operators import cells
+
+    table = f"cell_centroids_{nlist}"
+    now = inp.vector_store.agg(
+        F.count("*").alias("vectors"), F.coalesce(F.bit_xor(F.xxhash64("seq", "embedding")), F.lit(0)).alias("checksum")).first()
+    known = inp.store.read(table, empty_schema=CENTROID_SCHEMA).orderBy("cell").collect()
+    start = np.array([r["centroid"] for r in known], dtype=np.float32) if known else None
+    if known and (known[0]["vectors"], known[0]["checksum"]) == tuple(now):
+        return start
+    centroids = cells.train_cells(inp.vector_store, nlist=nlist, tolerance=CENTROID_TOLERANCE, start=start)
+    rows = [(i, c.tolist(), *now) for i, c in enumerate(centroids)]
+    inp.store.write(inp.spark.createDataFrame(rows, CENTROID_SCHEMA).coalesce(1), table)
+    return centroids
+
+
 def _cells(inp: Inputs, nlist: int):
     from convorec.operators import cells
 
-    centroids = cells.train_cells(inp.vector_store, nlist=nlist)
+    centroids = cell_centroids(inp, nlist)
     assigned = cells.assign_cells(inp.vector_store, centroids)
     return centroids, assigned
 

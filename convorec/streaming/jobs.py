@@ -99,77 +99,51 @@ def stream_engaged_with_edges(spark: SparkSession, source_dir: str, max_files_pe
 
 # -- dedup -------------------------------------------------------------------
 
-DEDUP_STATE_SCHEMA = "message_id string, last_received timestamp, day date, batch_id bigint"
+DEDUP_STATE_SCHEMA = (
+    "message_id string, unnamed bigint, bucket bigint, "
+    "first struct<seq: bigint, run_id: string, received_at: timestamp>, last timestamp, batch_id bigint"
+)
+DEDUP_PIECE = ["message_id", "unnamed", "bucket"]
 
 
-def dedup_batch(batch: DataFrame, state: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
-    """Arrivals of a batch kept by the chain rule, given each id's last earlier arrival.
+def dedup_pieces(arrivals: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
+    """First arrival and last time per message id and window-wide bucket of time, combined map-side.
 
-    An arrival is dropped when the previous arrival of its message id (by
-    seq) came at most `window_seconds` earlier. Rows are first collapsed into
-    (message id, window-wide bucket) pieces, combined map-side: inside a piece
-    every row but the first is within the window of its predecessor, so only
-    each piece's first row needs the previous piece's last time. Pieces per id
-    are bounded by the time the batch spans, however many rows an id has.
+    Inside a piece every arrival but the first comes within the window of the one before it.
+    So an id has no more pieces than windows in its time span, however many rows it has.
+    Arrivals without an id are pieces of their own.
     """
-    bucket = F.floor(F.unix_micros("received_at") / F.lit(window_seconds * 1_000_000))
-    pieces = batch.groupBy("message_id", bucket.alias("b")).agg(
-        F.min_by(F.struct("seq", "run_id", "received_at"), "seq").alias("first"),
-        F.max("received_at").alias("last"),
-    )
-    prior = state.select(
-        "message_id", F.lit(-1).cast("bigint").alias("b"), F.lit(None).alias("first"),
-        F.col("last_received").alias("last"),
-    )
-    prior = prior.select("message_id", "b", F.col("first").cast(pieces.schema["first"].dataType), "last")
-    w = Window.partitionBy("message_id").orderBy("b")
-    ordered = pieces.unionByName(prior).withColumn("prev_last", F.lag("last").over(w))
-    gap = F.unix_micros("first.received_at") - F.unix_micros("prev_last")
-    kept = ordered.filter(F.col("first").isNotNull() & (
-        F.col("prev_last").isNull() | (gap > F.lit(window_seconds * 1_000_000))))
-    return kept.select(F.col("first.seq").alias("seq"), F.col("first.run_id").alias("run_id"), "message_id")
+    return arrivals.groupBy(
+        "message_id", F.when(F.col("message_id").isNull(), F.col("seq")).alias("unnamed"),
+        F.floor(F.unix_micros("received_at") / F.lit(window_seconds * 1_000_000)).alias("bucket"),
+    ).agg(F.min(F.struct("seq", "run_id", "received_at")).alias("first"), F.max("received_at").alias("last"))
+
+
+def first_of_window(pieces: DataFrame, window_seconds: int = DEDUP_WINDOW_SECONDS) -> DataFrame:
+    """Arrivals whose message id had no arrival in the window before them, from pieces of any batches."""
+    merged = pieces.groupBy(*DEDUP_PIECE).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("message_id", "unnamed").orderBy("bucket"))
+    gap = F.unix_micros("first.received_at") - F.unix_micros("before")
+    return merged.withColumn("before", before).filter(
+        F.col("before").isNull() | (gap > F.lit(window_seconds * 1_000_000))
+    ).select("first.seq", "first.run_id", "message_id")
 
 
 def stream_dedup(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop repeated arrivals of a message id within 24 hours of the previous one.
 
-    The state is a table of each id's latest arrival time, partitioned by day;
-    a batch reads only the days that can still reach its own arrivals.
+    Files may come in any order. Each batch adds its pieces to the state, and the kept
+    arrivals are read off all pieces, so a late file can still displace a later arrival.
+    Identical copies of an arrival fall into one piece.
     """
     store = TableStore.for_source(spark, source_dir)
-    arrivals = distinct_stream(inbound_stream(spark, source_dir, max_files_per_trigger)).select(
-        "seq", "run_id", "message_id", "received_at"
-    )
+    arrivals = inbound_stream(spark, source_dir, max_files_per_trigger).select("seq", "run_id", "message_id", "received_at")
 
     def write(df: DataFrame, batch_id: int):
-        df = df.persist()
-        keyed = df.filter(F.col("message_id").isNotNull())
-        earliest = keyed.agg(F.min("received_at")).first()[0]
-        kept_null = df.filter(F.col("message_id").isNull()).select("seq", "run_id", "message_id")
-        kept = kept_null
-        cid = None
-        if earliest is not None:
-            horizon = F.lit(earliest) - F.make_interval(secs=F.lit(DEDUP_WINDOW_SECONDS))
-            state = store.read("stream_dedup_state", key="batch_id", empty_schema=DEDUP_STATE_SCHEMA).filter(
-                # A retried batch must not meet the state that its first attempt wrote.
-                (F.col("batch_id") < batch_id) & (F.col("day") >= F.to_date(horizon)) & (F.col("last_received") >= horizon)
-            )
-            ids = keyed.select("message_id").distinct()
-            state = state.join(ids, "message_id", "left_semi").groupBy("message_id").agg(
-                F.max("last_received").alias("last_received"))
-            kept = kept_null.unionByName(dedup_batch(keyed, state))
-            new_state = keyed.groupBy("message_id").agg(F.max("received_at").alias("last_received"))
-            new_state = new_state.withColumn("day", F.to_date("last_received")).withColumn(
-                "batch_id", F.lit(batch_id).cast("bigint"))
-            cid = store.write(new_state, "stream_dedup_state", key="batch_id", extra_partitions=["day"])
-        store.write(kept.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "stream_dedup_kept",
-                    key="batch_id", commit_id=cid)
-        df.unpersist()
+        store.write(dedup_pieces(df).withColumn("batch_id", F.lit(batch_id).cast("bigint")), "stream_dedup_state", key="batch_id")
 
     _run(arrivals.writeStream.foreachBatch(write), store.stream_checkpoint("dedup"))
-    empty = "seq bigint, run_id string, message_id string, batch_id bigint"
-    kept = store.read("stream_dedup_kept", key="batch_id", empty_schema=empty)
-    return kept.select("seq", "run_id", "message_id")
+    return first_of_window(store.read("stream_dedup_state", key="batch_id", empty_schema=DEDUP_STATE_SCHEMA))
 
 
 # -- windows -----------------------------------------------------------------

@@ -11,6 +11,7 @@ from convorec.operators.search import exact_top_k
 from convorec.plans import search
 from convorec.plans.common import Inputs
 from tests.conftest import data_dir
+from tests.helpers import VECTOR_SCHEMA, arrival, source_folder, ts
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +76,24 @@ def test_slowly_settling_cells_are_returned(spark):
     for c in range(12):
         mean = points[cell == c].sum(axis=0)
         assert mean @ centroids[c] >= (1 - 1e-6) * np.linalg.norm(mean)
+
+
+def test_stored_cells_are_reused_until_the_vectors_change(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    made = rng.normal(size=(300, 64))
+    arrivals = [arrival(i, user_id=f"u{i % 40}") for i in range(300)]
+    vector = lambda i: (i, f"u{i % 40}", f"m{i}", f"l{i}", made[i].tolist(), ts("2026-01-02T00:00:00"))
+    folder = source_folder(spark, arrivals, {"message_vectors": ([vector(i) for i in range(250)], VECTOR_SCHEMA)})
+    first = search.cell_centroids(Inputs(spark, folder), 8)
+    train, starts = cells.train_cells, []
+
+    def watched(*args, **kwargs):
+        starts.append(kwargs["start"])
+        return train(*args, **kwargs)
+
+    monkeypatch.setattr(cells, "train_cells", watched)
+    assert (search.cell_centroids(Inputs(spark, folder), 8) == first).all() and not starts
+    more = spark.createDataFrame([vector(i) for i in range(250, 300)], VECTOR_SCHEMA)
+    more.write.mode("append").parquet(os.path.join(folder, "message_vectors.parquet"))
+    changed = search.cell_centroids(Inputs(spark, folder), 8)
+    assert len(starts) == 1 and (starts[0] == first).all() and not (changed == first).all()

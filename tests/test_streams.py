@@ -69,3 +69,12 @@ def test_stream_equals_batch_after_restart(spark, folder_name, name, job, statem
     job(spark, folder, max_files_per_trigger=1).collect()
     final = job(spark, folder, max_files_per_trigger=1)
     assert_match(final, duck_for(source).sql(statement), key)
+
+
+def test_copies_are_dropped_whatever_the_order_of_files(spark):
+    source = os.path.join(data_dir(), "sf0.01")
+    folder, parts = _split_copy(spark, source)
+    for p in (parts[3], parts[0], parts[2], parts[1]):
+        _append_part(folder, p)
+        jobs.stream_dedup(spark, folder)
+    assert_match(jobs.stream_dedup(spark, folder), duck_for(source).sql(sql.STREAM_DEDUP), ["seq"])
