@@ -93,7 +93,7 @@ def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language-model scores of every document, learned from four fifths of them."""
     docs = read_table(spark, source_dir, "documents")
-    scored = mixing_model.score(docs, docs.where(~held_out(5, 1)))
+    scored = mixing_model.score(docs, docs.where(~held_out(5, 1)), learned=~held_out(5, 1))
     return scored.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
 

@@ -7,6 +7,13 @@ outcomes seen in one hashed context: the ending of the last word, of the one bef
 and the last word itself. A mixer adds their log odds with weights chosen by the depth of
 the decision, and a last stage corrects the result by what followed similar predictions.
 
+Before its words are coded, a passage is compared with what the corpus knows. Texts are cut
+into passages of about `PASSAGE` tokens at places that depend on the three tokens before
+them alone, so copies are cut alike. One more decision says whether the text goes on as it
+mostly did after the same three tokens; if so, it codes the whole passage. These contexts
+are kept in full, in a table that grows with the corpus, and are joined to the texts. How
+far to trust them is learned by how often each was right and wrong before.
+
 Training runs online over the texts of a task: predict, compare, adjust the weights, then
 count the outcomes. Counts add up over all tasks; weights are averaged by tokens. Frequent
 words have their counts in every task; all others are looked up by a join, so every token
@@ -24,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convorec.llm.shared import map_batches, written
-from convorec.llm.textblocks import _LOWER, Block, blocks, mix, words
+from convorec.llm.textblocks import _LOWER, Block, RollingHash, blocks, mix, windows, words
 
 DEPTH = 8
 NODES = 1 << DEPTH
@@ -34,6 +41,11 @@ CONTEXT_BITS = 12
 SLOT_BITS = 21
 MOST_WORDS = 1 << 19
 STEPS = 24  # of predicted log odds, for the last stage
+ORDER = 3  # tokens before a passage that predict it
+PASSAGE = 8
+LEVELS = 16  # of how often a prediction was right, and of how often it was wrong
+# A context with more than this share of all passages is sent to every task; there are fewer than 1 / HOT of them.
+HOT = 1 / 4096
 END = np.uint64(0x5851F42D4C957F2D)
 PART = 1 << 14
 COUNTED = 1 << 20
@@ -101,6 +113,78 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             .groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
 
 
+def passages(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all passages of a block, hashes of what precedes and of what fills them, and which have a context.
+
+    The first passage of each text has none.
+    """
+    before = windows(hashes, ORDER)[:-1]
+    at = np.flatnonzero(before % np.uint64(PASSAGE) == 0) + ORDER
+    text = np.searchsorted(bounds, at, side="right") - 1
+    at = at[at - bounds[text] >= ORDER]
+    starts = np.union1d(bounds[:-1], at)
+    known = np.isin(starts, at, assume_unique=True)
+    context = np.zeros(len(starts), dtype=np.uint64)
+    context[known] = before[at - ORDER]
+    filled = RollingHash(np.arange(len(hashes)), hashes).ranges(starts, np.append(starts[1:], len(hashes)))
+    return starts, context, filled, known
+
+
+def passage_contexts(texts: DataFrame) -> DataFrame:
+    """What mostly follows each context: (context, passage, hits, n, kinds).
+
+    `passage` is the most frequent of the `kinds` passages seen there, in `hits` of `n` cases.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                hashes, _, bounds = tokens(block)
+                _, context, filled, known = passages(hashes, bounds)
+                context, filled = context[known], filled[known]
+                _, first, n = np.unique(mix(context) + filled, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(context[first].view(np.int64)), pa.array(filled[first].view(np.int64)), pa.array(n)],
+                    ["context", "passage", "n"])
+
+    pairs = texts.mapInArrow(count, "context bigint, passage bigint, n bigint").groupBy("context", "passage").agg(F.sum("n").alias("n"))
+    top = pairs.groupBy("context").agg(F.max(F.struct("n", "passage")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    return top.select("context", "top.passage", F.col("top.n").alias("hits"), "n", "kinds")
+
+
+def _level(right: F.Column, wrong: F.Column) -> F.Column:
+    """Number of the group of predictions that were right and wrong about as often."""
+    step = lambda n: F.least(F.floor(F.log2(n + 1)), F.lit(LEVELS - 1))
+    return (step(right) * LEVELS + step(wrong)).cast("int")
+
+
+def _prediction(same: F.Column, own: F.Column) -> F.Column:
+    """Level of the prediction at a context, and whether it comes true; null without a prediction.
+
+    A context predicts the passage that followed in more than half of all cases. `same`: the
+    text goes on with the most frequent passage. `own` is 1 for a case that is itself among
+    those counted and 0 for others; a case is left out of what predicts it.
+    """
+    hits, n = F.col("hits"), F.col("n")
+    right, others = hits - own, n - own
+    fails = F.struct(_level(hits, others - hits).alias("level"), F.lit(False).alias("true"))
+    # With two passages seen equally often, leaving out a case of one makes the other predicted.
+    even = (own == 1) & (2 * hits == n) & (F.col("kinds") == 2)
+    return (F.when(same & (2 * right > others), F.struct(_level(right, others - right).alias("level"), F.lit(True).alias("true")))
+            .when((same & even) | (~same & (2 * hits > others)), fails))
+
+
+def _trust(contexts: DataFrame) -> list[float]:
+    """How often predictions of each level come true, over all training passages."""
+    case = lambda same, n: contexts.select(_prediction(F.lit(same), F.lit(1)).alias("p"), n.alias("cases"))
+    cases = case(True, F.col("hits")).unionByName(case(False, F.col("n") - F.col("hits"))).where("p is not null and cases > 0")
+    true, total = np.zeros(LEVELS**2), np.zeros(LEVELS**2)
+    for row in cases.groupBy("p.level", "p.true").agg(F.sum("cases").alias("cases")).collect():
+        total[row["level"]] += row["cases"]
+        true[row["level"]] += row["cases"] * row["true"]
+    return ((true + 0.5) / (total + 1)).tolist()
+
+
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     n, distinct, once = (int(x or 0) for x in total)
@@ -228,11 +312,14 @@ def _train(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
     return table.reshape(2, -1), weights if seen[0] else weights + [1, 0, 0, 0], last.reshape(2, -1)
 
 
-def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str = "text", learned: F.Column | None = None) -> DataFrame:
     """Log10 probabilities of texts under a model learned from `training`.
 
     Tokens are the words between ASCII white space, with ASCII letters lower-cased, and
     one end mark. Every token that the training texts lack is the same unknown token.
+    `learned` says which rows of `docs` are also in `training` (default: none). Their own
+    passages are left out of what predicts them, so that their scores compare with those
+    of other texts, and texts that occur more than once stand out in both.
     Returns one row per input row: the id, n_tokens, n_known (tokens that occur in
     training), train_tokens, n_bytes, base_score (add-one-half estimates of single
     tokens), score (the mixing model) and bits_per_byte (of `score`; null for an empty text).
@@ -264,29 +351,55 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
                     zero, one = last[0, bucket], last[1, bucket]
                     p = np.clip((p + (one + 50 * p) / (zero + one + 50)) / 2, 1e-6, 1 - 1e-6)
                     total += np.log(np.where(bit, p, 1 - p))
-                starts = bounds[:-1]
                 single = np.where(known, np.log10(count + 0.5) - floor, 0)
+                starts, context, filled, followed = passages(hashes, bounds)
                 rare = np.flatnonzero(~known)
-                cuts = np.searchsorted(rare, bounds)
+                parts = pa.StructArray.from_arrays([
+                    pa.array(context.view(np.int64), mask=~followed), pa.array(filled.view(np.int64)),
+                    pa.array(np.add.reduceat(total, starts) / np.log(10)),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, np.append(starts, len(hashes))), pa.int32()),
+                                             pa.array(hashes[rare].view(np.int64)))], ["context", "filled", "words", "rare"])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(block.first, len(block)), pa.array(np.diff(bounds)),
-                    pa.array(np.add.reduceat(known, starts, dtype=np.int64)), pa.array(np.diff(block.offsets)),
-                    pa.array(np.add.reduceat(single, starts)), pa.array(np.add.reduceat(total, starts) / np.log(10)),
-                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                    ["id", "n_tokens", "n_known", "n_bytes", "base", "score", "rare"])
-
-    scored = written(docs.select(F.col(id).alias("id"), F.col(text)).mapInArrow(
-        evaluate, f"id {kind}, n_tokens bigint, n_known bigint, n_bytes bigint, base double, score double, rare array<bigint>")
+                    batch.column(0).slice(block.first, len(block)), batch.column(2).slice(block.first, len(block)),
+                    pa.array(np.diff(bounds)), pa.array(np.add.reduceat(known, bounds[:-1], dtype=np.int64)),
+                    pa.array(np.diff(block.offsets)), pa.array(np.add.reduceat(single, bounds[:-1])),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, bounds), pa.int32()), parts)],
+                    ["id", "own", "n_tokens", "n_known", "n_bytes", "base", "parts"])
+
+    own = F.lit(0) if learned is None else F.coalesce(learned, F.lit(False)).cast("int")
+    scored = written(docs.select(F.col(id).alias("id"), F.col(text), own.alias("own")).mapInArrow(
+        evaluate, f"id {kind}, own int, n_tokens bigint, n_known bigint, n_bytes bigint, base double, "
+        "parts array<struct<context: bigint, filled: bigint, words: double, rare: array<bigint>>>")
         .withColumn("row", F.monotonically_increasing_id()))
+    parts = written(_follow(scored.select("row", "own", F.inline("parts")), training))
     found = F.coalesce("n", F.lit(0))
     rare = (
-        scored.select("row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token", "left").groupBy("row")
-        .agg(F.count("n").alias("more_known"), F.sum(F.log10(found + 0.5) - floor).alias("more_base"),
-             F.sum(F.log10(F.when(found > 0, found).otherwise(vocabulary.unseen) / vocabulary.rare)).alias("more_score"))
+        parts.select("row", "copied", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token", "left")
+        .select("row", (found > 0).cast("int").alias("known"), (F.log10(found + 0.5) - floor).alias("base"),
+                F.when(F.col("copied"), 0.0).otherwise(
+                    F.log10(F.when(found > 0, found).otherwise(vocabulary.unseen) / vocabulary.rare)).alias("score"))
     )
-    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    total = add("score", "more_score")
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id), "n_tokens", add("n_known", "more_known").alias("n_known"), F.lit(n).cast("bigint").alias("train_tokens"),
-        "n_bytes", add("base", "more_base").alias("base_score"), total.alias("score"),
-        F.when(F.col("n_bytes") > 0, -total * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
+    sums = (parts.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score").union(rare)
+            .groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("score")))
+    return scored.drop("parts").join(sums, "row").select(
+        F.col("id").alias(id), "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
+        F.lit(n).cast("bigint").alias("train_tokens"), "n_bytes", (F.col("base") + F.col("more_base")).alias("base_score"), "score",
+        F.when(F.col("n_bytes") > 0, -F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))
+
+
+def _follow(parts: DataFrame, training: DataFrame) -> DataFrame:
+    """(row, score, copied, rare) of all passages; `copied` ones are coded by their context, others by their words."""
+    contexts = written(passage_contexts(training))
+    trust = F.lit(_trust(contexts))
+    most = int((contexts.agg(F.sum("n")).first()[0] or 0) * HOT)
+    hot = contexts.where(F.col("n") > most)
+    met = parts.join(F.broadcast(hot), "context", "left")
+    decided = F.col("n").isNotNull() | F.col("context").isNull()
+    # Contexts whose passages never agree predict nothing, so the join leaves them out.
+    other = met.where(~decided).select(parts.columns).join(contexts.where((F.col("n") <= most) & (2 * F.col("hits") >= F.col("n"))), "context", "left")
+    p = F.get(trust, F.col("p.level"))
+    copied = F.coalesce("p.true", F.lit(False))
+    return (met.where(decided).unionByName(other)
+            .withColumn("p", F.when(F.col("n").isNotNull(), _prediction(F.col("filled") == F.col("passage"), F.col("own"))))
+            .select("row", F.when(copied, F.log10(p)).otherwise(F.col("words") + F.coalesce(F.log10(1 - p), F.lit(0.0))).alias("score"),
+                    copied.alias("copied"), "rare"))
