@@ -116,7 +116,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 def passages(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all passages of a block, hashes of what precedes and of what fills them, and which have a context.
 
-    The first passage of each text has none.
+    The first passage of each text has none. What fills a passage is only compared under one
+    context, so 32 bits tell it apart.
     """
     before = windows(hashes, ORDER)[:-1]
     at = np.flatnonzero(before % np.uint64(PASSAGE) == 0) + ORDER
@@ -127,7 +128,7 @@ def passages(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     context = np.zeros(len(starts), dtype=np.uint64)
     context[known] = before[at - ORDER]
     filled = RollingHash(np.arange(len(hashes)), hashes).ranges(starts, np.append(starts[1:], len(hashes)))
-    return starts, context, filled, known
+    return starts, context, (filled >> np.uint64(32)).astype(np.uint32), known
 
 
 def passage_contexts(texts: DataFrame) -> DataFrame:
@@ -144,10 +145,10 @@ def passage_contexts(texts: DataFrame) -> DataFrame:
                 context, filled = context[known], filled[known]
                 _, first, n = np.unique(mix(context) + filled, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(context[first].view(np.int64)), pa.array(filled[first].view(np.int64)), pa.array(n)],
+                    [pa.array(context[first].view(np.int64)), pa.array(filled[first].view(np.int32)), pa.array(n)],
                     ["context", "passage", "n"])
 
-    pairs = texts.mapInArrow(count, "context bigint, passage bigint, n bigint").groupBy("context", "passage").agg(F.sum("n").alias("n"))
+    pairs = texts.mapInArrow(count, "context bigint, passage int, n bigint").groupBy("context", "passage").agg(F.sum("n").alias("n"))
     top = pairs.groupBy("context").agg(F.max(F.struct("n", "passage")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("kinds"))
     return top.select("context", "top.passage", F.col("top.n").alias("hits"), "n", "kinds")
 
@@ -355,8 +356,8 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
                 starts, context, filled, followed = passages(hashes, bounds)
                 rare = np.flatnonzero(~known)
                 parts = pa.StructArray.from_arrays([
-                    pa.array(context.view(np.int64), mask=~followed), pa.array(filled.view(np.int64)),
-                    pa.array(np.add.reduceat(total, starts) / np.log(10)),
+                    pa.array(context.view(np.int64), mask=~followed), pa.array(filled.view(np.int32)),
+                    pa.array((np.add.reduceat(total, starts) / np.log(10)).astype(np.float32)),
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, np.append(starts, len(hashes))), pa.int32()),
                                              pa.array(hashes[rare].view(np.int64)))], ["context", "filled", "words", "rare"])
                 yield pa.RecordBatch.from_arrays([
@@ -369,7 +370,7 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
     own = F.lit(0) if learned is None else F.coalesce(learned, F.lit(False)).cast("int")
     scored = written(docs.select(F.col(id).alias("id"), F.col(text), own.alias("own")).mapInArrow(
         evaluate, f"id {kind}, own int, n_tokens bigint, n_known bigint, n_bytes bigint, base double, "
-        "parts array<struct<context: bigint, filled: bigint, words: double, rare: array<bigint>>>")
+        "parts array<struct<context: bigint, filled: int, words: float, rare: array<bigint>>>")
         .withColumn("row", F.monotonically_increasing_id()))
     parts = written(_follow(scored.select("row", "own", F.inline("parts")), training))
     found = F.coalesce("n", F.lit(0))
