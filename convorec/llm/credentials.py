@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convorec.llm.shared import map_batches, written
+from convorec.llm.shared import free_name, map_batches, written
 
 # Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -121,18 +121,18 @@ def redact(docs: DataFrame, repository: str, owner: str, text: str = "text", mar
 
     All rows and columns stay; texts without such credentials do not change.
     """
-    key = F.xxhash64(*docs.columns)
-    found = find_secrets(docs.select(key.alias("_key"), text, *{repository, owner}), repository, owner, "_key", text)
-    spans = written(found.withColumn("_spans", F.filter("secrets", lambda s: ~s["example"]))
-                    .where(F.size("_spans") > 0).select("_key", "_spans").dropDuplicates(["_key"]))
+    key, hide = free_name(docs, "row_hash"), free_name(docs, "spans")
+    keyed = docs.withColumn(key, F.xxhash64(*docs.columns))
+    found = find_secrets(keyed, repository, owner, key, text)
+    spans = written(found.select(key, F.filter("secrets", lambda s: ~s["example"]).alias(hide))
+                    .where(F.size(hide) > 0).dropDuplicates([key]))
     whole = F.col(text)
     state = lambda done, at: F.struct(done.alias("done"), at.cast("bigint").alias("at"))
     piece = lambda first, last: F.substring(whole, first.cast("int") + 1, F.greatest(last - first, F.lit(0)).cast("int"))
     # Spans of different kinds may overlap: what lies inside the last one adds nothing.
     hidden = F.aggregate(
-        "_spans", state(F.lit(""), F.lit(0)),
+        hide, state(F.lit(""), F.lit(0)),
         lambda s, x: F.when(x["start"] < s["at"], state(s["done"], F.greatest(s["at"], x["end"])))
         .otherwise(state(F.concat(s["done"], piece(s["at"], x["start"]), F.lit(mark)), x["end"])),
         lambda s: F.concat(s["done"], piece(s["at"], F.length(whole).cast("bigint"))))
-    out = docs.withColumn("_key", key).join(spans, "_key", "left")
-    return out.withColumn(text, F.when(F.col("_spans").isNull(), whole).otherwise(hidden)).select(*docs.columns)
+    return keyed.join(spans, key, "left").withColumn(text, F.when(F.col(hide).isNull(), whole).otherwise(hidden)).select(*docs.columns)

@@ -123,8 +123,9 @@ def cutting_stock(demand: np.ndarray, capacity: int, gap: float = 5e-4) -> list[
     """Patterns and how often to use each, so that every item is packed exactly once.
 
     demand[k] is the number of items of size k + 1. Columns are generated until the
-    linear program is within `gap` of its lower bound. Items that rounding leaves over
-    are packed largest first.
+    linear program is within `gap` of its lower bound, or 40 for each size; stopping there
+    may leave more padding, but still packs every item. Items that rounding leaves over are
+    packed largest first.
     """
     sizes = np.flatnonzero(demand) + 1
     if not len(sizes):

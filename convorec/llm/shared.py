@@ -83,6 +83,14 @@ def _as(values, kind: pa.DataType) -> pa.Array:
     return pa.array(values, type=kind)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def hash_bitmap(hashes: DataFrame, column: str, log_bits: int = 26) -> np.ndarray:
     """A fixed-size set of hashes (int or bigint) that may also answer yes for a few others.
 
