@@ -11,24 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convorec.llm import contamination, credentials, language, packing, similar_sets
-from convorec.llm.shared import written
+from convorec.llm.shared import free_name, written
 from convorec.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a key of their own per row, since ids may repeat or be missing.
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own per row, since ids may repeat or be missing, and its column's name.
 
     They are written, so that every later read finds the same keys.
     """
-    return written(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    key = free_name(docs, "row_key")
+    return written(docs.withColumn(key, F.monotonically_increasing_id())), key
 
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
     """Rows of `_keyed` whose key is not rejected, without the key.
 
     The keys are written first, so Spark knows their size when it plans the join.
     """
-    return rows.join(written(rejected.select("row_key")), "row_key", "left_anti").drop("row_key")
+    return rows.join(written(rejected.select(key)), key, "left_anti").drop(key)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
     model = language.train(docs)
     if not model.languages:
         return docs
-    rows = _keyed(docs)
-    return _without(rows, language.identify(rows, model, id="row_key").where(F.col("lang_pred") == language.UNDETERMINED))
+    rows, key = _keyed(docs)
+    return _without(rows, language.identify(rows, model, id=key).where(F.col("lang_pred") == language.UNDETERMINED), key)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -48,24 +49,30 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
     Texts are near copies when they share 80 % of their five-word shingles.
     """
-    rows = _keyed(docs)
-    groups = similar_sets.near_copies(rows, id="row_key", shingle_words=5, percent=80).select("row_key", "component_id")
-    named = written(groups.join(rows.select("row_key", "doc_id"), "row_key"))
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    rows, key = _keyed(docs)
+    groups = similar_sets.near_copies(rows, id=key, shingle_words=5, percent=80).select(key, "component_id")
+    named = written(groups.join(rows.select(key, "doc_id"), key))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
     first = named.groupBy("component_id").agg(F.min(order).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    return _without(rows, named.join(first, "component_id").where("row_key != first.row_key"))
+    return _without(rows, named.join(first, "component_id").where(F.col(key) != F.col("first.key")), key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    rows = _keyed(docs)
-    found = contamination.find_contamination(rows, read_table(spark, source_dir, "benchmark"), id="row_key")
-    return _without(rows, found.where("contaminated"))
+    rows, key = _keyed(docs)
+    found = contamination.find_contamination(rows, read_table(spark, source_dir, "benchmark"), id=key)
+    return _without(rows, found.where("contaminated"), key)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace credentials, except examples that many sources share; all documents stay."""
-    return credentials.redact(docs, "source", "source").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace credentials, except examples that many sources share; all documents stay.
+
+    A column `n_chars`, if there is one, gets the new lengths.
+    """
+    hidden = credentials.redact(docs, "source", "source")
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
