@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,7 +12,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convorec.functions.vectors import EMPTY_NORM, l2_norm
-from convorec.operators.search import block_counts
+
+# Most campaigns and users of a task, which holds all distances between them.
+CAMPAIGN_BLOCK_ROWS = 8192
+USER_BLOCK_ROWS = 65536
+
+
+def block_counts(n_campaigns: int, n_users: int, parallelism: int) -> tuple[int, int]:
+    """Block counts that bound task memory and give at least `parallelism` tasks."""
+    bu = max(1, math.ceil(n_users / USER_BLOCK_ROWS))
+    bc = max(1, math.ceil(n_campaigns / CAMPAIGN_BLOCK_ROWS))
+    while bc * bu < parallelism and (bu * 2 <= max(1, n_users // 1024) or bc * 2 <= max(1, n_campaigns // 256)):
+        if bu * 2 <= max(1, n_users // 1024):
+            bu *= 2
+        else:
+            bc *= 2
+    return bc, bu
 
 
 def campaign_profiles(profiles: DataFrame, edges: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ normalised mean of its cell or the total similarity stops rising. Every vector
 sits in the cell of its most similar centroid. Centroids are nlist x dim floats,
 a size fixed by the parameters, so they travel to the tasks as a closure constant.
 
-Search probes each query's nprobe most similar cells. Candidates are scored
-per (cell, sub-block): a cell larger than SUB_BLOCK_ROWS is split into
-sub-blocks by seq hash and its queries are copied to each, so one very large
-cell cannot land in one task.
+Search probes each query's nprobe most similar cells. Candidates are scored per
+block: a cell with more than SUB_BLOCK_ROWS vectors, or with many queries that
+probe it, is cut into several, so it cannot land in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convorec.operators.search import HIT_SCHEMA, block_pair, rank_hits
+from convorec.operators.search import QUERY_BLOCK_ROWS, block_hits, rank_hits
 
 NLIST = 128
 NPROBE = 16
@@ -162,25 +161,21 @@ def assign_cells(store: DataFrame, centroids: np.ndarray) -> DataFrame:
 def _cell_product(qcells: DataFrame, cells: DataFrame, k: int) -> DataFrame:
     """Local top-k candidates of (qid, embedding, cell) rows against the vectors of those cells.
 
-    Cells larger than SUB_BLOCK_ROWS are split into sub-blocks by seq hash and
-    their query rows copied to each, so one large cell spreads over tasks.
+    Large cells are cut into blocks of vectors by seq hash, and the queries that
+    probe a cell into blocks by id hash, so a cell that is large or often probed
+    spreads over tasks that each hold one block of both.
     """
-    spark = qcells.sparkSession
-    sizes = {r["cell"]: r["n"] for r in cells.groupBy("cell").agg(F.count("*").alias("n")).collect()}
-    subs = spark.createDataFrame(
-        [(int(c), max(1, math.ceil(n / SUB_BLOCK_ROWS))) for c, n in sizes.items()], "cell int, subs int"
-    )
-    # subs has at most nlist rows.
-    q = qcells.join(F.broadcast(subs), "cell").select(
-        F.lit(True).alias("is_query"), "qid", F.lit(-1).cast("bigint").alias("seq"),
-        F.lit("").alias("user_id"), "embedding", "cell",
-        F.explode(F.sequence(F.lit(0), F.col("subs") - 1)).alias("sub"),
-    )
-    v = cells.join(F.broadcast(subs), "cell").select(
-        F.lit(False).alias("is_query"), F.lit("").alias("qid"), "seq", "user_id", "embedding",
-        "cell", F.pmod(F.xxhash64("seq"), F.col("subs")).cast("int").alias("sub"),
-    )
-    return q.unionByName(v).groupBy("cell", "sub").applyInPandas(lambda pdf: block_pair(pdf, k), HIT_SCHEMA)
+    count = lambda df, name: df.groupBy("cell").agg(F.count("*").alias(name))
+    parts = lambda name, rows: F.greatest(F.ceil(F.coalesce(name, F.lit(0)) / rows), F.lit(1)).alias(name)
+    # One row per cell, of which there are at most nlist.
+    blocks = F.broadcast(count(cells, "subs").join(count(qcells, "groups"), "cell", "left").select(
+        "cell", parts("subs", SUB_BLOCK_ROWS), parts("groups", QUERY_BLOCK_ROWS)))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    q = qcells.join(blocks, "cell").select("qid", "embedding", F.lit(k).alias("k"), "cell", each("subs").alias("sub"),
+                                           F.pmod(F.xxhash64("qid"), "groups").alias("group"))
+    v = cells.join(blocks, "cell").select("seq", "user_id", "embedding", "cell", F.pmod(F.xxhash64("seq"), "subs").alias("sub"),
+                                          each("groups").alias("group"))
+    return block_hits(q, v, k, "cell", "sub", "group")
 
 
 def cell_top_k(queries: DataFrame, cells: DataFrame, centroids: np.ndarray, k: int,
