@@ -7,12 +7,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from convorec.operators import search as exact_search
 from convorec.operators.embed import HashingEncoder
 from convorec.plans import batches, engagement, graph, ingest, outcomes, recommend, search, sql_statements as sql
 from tests.compare import assert_match
 from tests.conftest import data_dir, duck_for
 from tests.helpers import VECTOR_SCHEMA, arrival, source_folder, ts
 
+RESPONSE_SCHEMA = ("request_id bigint, user_id string, top_k int, requested_at timestamp, cache_hit boolean, recommendations "
+                   "array<struct<campaign_id: string, engagement_score: bigint, graph_weight: bigint, rank: int>>, "
+                   "similar_user_ids array<string>, latency_ms map<string, double>, total_ms double")
 CASES = [
     ("recommendation_conversions", outcomes.recommendation_conversions, sql.RECOMMENDATION_CONVERSIONS, ["campaign_id"]),
     ("campaign_fatigue", outcomes.campaign_fatigue, sql.CAMPAIGN_FATIGUE, ["user_id", "campaign_id"]),
@@ -102,6 +106,23 @@ def test_new_users_get_the_campaigns_of_users_with_similar_texts(spark):
         assert [tuple(r) for r in row["recommendations"]] == [(c, popularity[c], graph_weight[c], i) for i, c in enumerate(best, 1)]
 
 
+def test_new_users_with_equal_profile_vectors_are_searched_once(spark, monkeypatch):
+    # Made-up users who asked but never wrote. Their ids differ in one word, which falls on one of 64 signed places.
+    searched, exact_top_k = [], exact_search.exact_top_k
+
+    def count_queries(queries, *rest, **options):
+        searched.append(queries.count())
+        return exact_top_k(queries, *rest, **options)
+
+    monkeypatch.setattr(exact_search, "exact_top_k", count_queries)
+    asked = [(i, f"new{i}", 5, ts("2026-03-01T00:00:00"), False, [], [], None, None) for i in range(400)]
+    wrote = [arrival(i, f"w{i}", f"user w{i} for c{i % 3}", campaign_id=f"c{i % 3}") for i in range(20)]
+    path = source_folder(spark, wrote, {"response_log": (asked, RESPONSE_SCHEMA), "message_vectors": ([], VECTOR_SCHEMA)})
+    rows = {r["user_id"]: r for r in recommend.recommend_for_new_users(spark, path).collect()}
+    assert len(rows) == 420 and all(r["recommendations"] and r["similar_user_ids"] for r in rows.values())
+    assert searched[0] <= 128
+
+
 def test_click_chances_beat_the_earlier_click_rate(spark):
     # Made-up responses: users click the first campaign often and the others less and less.
     rng = np.random.default_rng(4)
@@ -114,14 +135,11 @@ def test_click_chances_beat_the_earlier_click_rate(spark):
             feedback.append((request, "u1", f"c{rank}", "Impression", at))
             if rng.random() < 0.6 / rank**2:
                 feedback.append((request, "u1", f"c{rank}", "CLICK", at))
-    response_schema = ("request_id bigint, user_id string, top_k int, requested_at timestamp, cache_hit boolean, recommendations "
-                       "array<struct<campaign_id: string, engagement_score: bigint, graph_weight: bigint, rank: int>>, "
-                       "similar_user_ids array<string>, latency_ms map<string, double>, total_ms double")
     feedback_schema = "feedback_id bigint, request_id bigint, user_id string, campaign_id string, action string, at timestamp"
 
     def predicted(events):
         numbered = [(i, *e) for i, e in enumerate(events)]
-        folder = source_folder(spark, tables={"response_log": (responses, response_schema), "campaign_feedback": (numbered, feedback_schema)})
+        folder = source_folder(spark, tables={"response_log": (responses, RESPONSE_SCHEMA), "campaign_feedback": (numbered, feedback_schema)})
         return {(r["request_id"], r["campaign_id"]): r for r in outcomes.predict_clicks(spark, folder).collect()}
 
     cutoff = ts(outcomes.CLICK_CUTOFF.removesuffix("Z"))
