@@ -65,8 +65,9 @@ def ingest_message_stream(spark: SparkSession, source_dir: str, max_files_per_tr
             v.filter(~F.col("accepted")).select("seq", "run_id", validate.dead_letter_payload().alias("payload"),
                                                 "error", "batch_id"),
             "stream_dead_letters", key="batch_id")
-        store.write(accepted.withColumn("batch_id", F.lit(batch_id)), "stream_interactions", key="batch_id",
-                    extra_partitions=["run_id"], commit_id=cid)
+        # Runs are small and as many as the input is long, so they lie in order in few files, not in a folder each.
+        store.write(accepted.repartitionByRange("run_id").withColumn("batch_id", F.lit(batch_id)), "stream_interactions",
+                    key="batch_id", sort_within=["run_id"], commit_id=cid)
         ledger = v.agg(F.count("*").alias("records_in"), F.count_if("accepted").alias("records_ok")).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), "records_in", "records_ok",
             (F.col("records_in") - F.col("records_ok")).alias("records_dlq"),

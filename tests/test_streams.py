@@ -6,9 +6,11 @@ import tempfile
 import pytest
 
 from convorec.plans import sql_statements as sql
+from convorec.sources.store import TableStore
 from convorec.streaming import jobs
 from tests.compare import assert_match
 from tests.conftest import data_dir, duck_for
+from tests.helpers import arrival, source_folder
 
 PARTS = 4
 
@@ -78,3 +80,13 @@ def test_copies_are_dropped_whatever_the_order_of_files(spark):
         _append_part(folder, p)
         jobs.stream_dedup(spark, folder)
     assert_match(jobs.stream_dedup(spark, folder), duck_for(source).sql(sql.STREAM_DEDUP), ["seq"])
+
+
+@pytest.mark.parametrize("job", [jobs.ingest_message_stream])
+def test_streamed_runs_share_files(spark, job):
+    path = source_folder(spark, [arrival(i, f"u{i % 5}", run_id=f"r{i % 60}") for i in range(180)])
+    counted = "interaction_count" if job is jobs.ingest_message_stream else "weight"
+    assert sum(r[counted] for r in job(spark, path).collect()) == 180
+    stored = TableStore.for_source(spark, path).read("stream_interactions", key="batch_id")
+    assert stored.groupBy("run_id").count().where("count = 3").count() == 60
+    assert len(stored.inputFiles()) <= 8
