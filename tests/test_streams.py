@@ -82,7 +82,7 @@ def test_copies_are_dropped_whatever_the_order_of_files(spark):
     assert_match(jobs.stream_dedup(spark, folder), duck_for(source).sql(sql.STREAM_DEDUP), ["seq"])
 
 
-@pytest.mark.parametrize("job", [jobs.ingest_message_stream])
+@pytest.mark.parametrize("job", [jobs.ingest_message_stream, jobs.stream_engaged_with_edges])
 def test_streamed_runs_share_files(spark, job):
     path = source_folder(spark, [arrival(i, f"u{i % 5}", run_id=f"r{i % 60}") for i in range(180)])
     counted = "interaction_count" if job is jobs.ingest_message_stream else "weight"
