@@ -123,3 +123,13 @@ def test_compaction_keeps_all_rows_and_later_runs_still_replace_theirs(spark, mo
     store.write(rerun, "interactions", key="run_id")
     assert current().where("run_id = 'r1'").count() == 2 and current().where("run_id <> 'r1'").count() == 35 - 9
     assert _sorted(ingest.write_interactions(spark, folder)) == before
+
+
+def test_current_rows_of_one_commit_are_found_without_listing_its_keys(spark, monkeypatch):
+    folder = _folder(spark)
+    before = _sorted(ingest.write_interactions(spark, folder))
+    store, listed = Inputs(spark, folder).store, []
+    names = TableStore._fs_list
+    monkeypatch.setattr(TableStore, "_fs_list", lambda self, path: listed.append(path) or names(self, path))
+    assert _sorted(store.read("interactions", key="run_id").select(*ingest.interactions.INTERACTION_COLUMNS)) == before
+    assert listed and not any("commit=" in path for path in listed)
