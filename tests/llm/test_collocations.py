@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from convorec.llm.collocations import collocations
+from convorec.llm.collocations import NEVER, _added_up, _count_shard, collocations
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -59,3 +60,13 @@ def test_collocations_match_plain_counting(spark, threshold, top, shards):
 
 def test_a_table_without_texts_has_no_collocations(spark):
     assert collocations(spark.createDataFrame([("en", None)], "lang string, text string")).count() == 0
+
+
+def test_counts_travel_in_a_row_for_each_range_of_keys(spark):
+    texts = spark.range(0, 4000, 1, 4).selectExpr("1L AS tongue", "concat('word', id, ' word', id % 7, ' often') AS text")
+    nothing_reached = spark.sparkContext.broadcast(np.full(1 << 23, NEVER, dtype=np.uint8))
+    counts = _added_up(_count_shard(texts, nothing_reached, 0, 3, 4, ranges=5), 30).collect()
+    words = [r for r in counts if r["words"] == 1]
+    assert len(words) == 5
+    assert sum(len(r["keys"]) for r in words) == 8 * (4000 + 1)
+    assert sorted(n for r in words for _, n in r["often"]) == [572] * 4 + [573] * 3 + [4000]
