@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from convorec.llm import similar_sets
+from convorec.llm import shared, similar_sets
 from convorec.llm.textblocks import BLOCK_BYTES
 
 
@@ -33,3 +33,15 @@ def test_frequent_values_are_those_counted():
     assert similar_sets._frequent(parts, 3).tolist() == [1, 5]
     assert not parts
     assert not len(similar_sets._frequent([np.array([4], dtype=np.uint64)], 3))
+
+
+def test_written_steps_send_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    texts = spark.range(0, 6000, 1, 1).selectExpr("repeat('text', 600) AS text")
+    sent = shared.written(texts.mapInArrow(sizes, "n bigint, size bigint")).collect()
+    assert sum(r["n"] for r in sent) == 6000
+    assert max(r["size"] for r in sent) < 1.1 * shared.BATCH_BYTES
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
